@@ -39,12 +39,16 @@ def parse_object(text: Column | str) -> Column:
 
 
 def _path(key: str) -> str:
-    return "$." + key if key.replace("_", "").isalnum() else "$['" + key.replace("'", "\\'") + "']"
+    """JSON path of a key; dots separate nested keys."""
+    parts = key.split(".")
+    if all(part.replace("_", "").replace("-", "").isalnum() and "-" not in part for part in parts):
+        return "$." + key
+    return "$" + "".join("['" + part.replace("'", "\\'") + "']" for part in parts)
 
 
 def field(obj: Column, key: str) -> Column:
     """A field of a payload as a variant; NULL when the key is absent."""
-    return F.try_variant_get(obj, _path(key))
+    return F.try_variant_get(obj, _path(key), "variant")
 
 
 def is_null_value(v: Column) -> Column:
@@ -104,9 +108,9 @@ def int_of(v: Column) -> Column:
     t = vtype(v)
     num = (
         F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
-        .when(t == "STRING", F.try_cast(F.trim(F.try_variant_get(v, "$", "string")), "decimal(38,9)"))
+        .when(t == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("decimal(38,9)"))
     )
-    return F.when(num == F.floor(num), F.try_cast(num, "bigint"))
+    return F.when(num == F.floor(num), num.try_cast("bigint"))
 
 
 def int_or(obj: Column, keys: list[str], default: int | None) -> Column:
@@ -120,7 +124,7 @@ def double_of(v: Column) -> Column:
     t = vtype(v)
     return (
         F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-        .when(t == "STRING", F.try_cast(F.trim(F.try_variant_get(v, "$", "string")), "double"))
+        .when(t == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("double"))
     )
 
 
