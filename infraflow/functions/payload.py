@@ -34,8 +34,20 @@ def as_object(v: Column) -> Column:
 
 
 def parse_object(text: Column | str) -> Column:
-    """Parse JSON text and keep it only when it is an object."""
-    return as_object(parse(text))
+    """Parse JSON text and keep it only when it is an object.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so the
+    type test reads one character instead of walking the parsed document.
+    Materialize the result as a column (``with_payload``) when several fields
+    are read from it, so the text is parsed once per row.
+    """
+    t = _c(text)
+    return F.when(t.rlike(r"^\s*\{"), parse(t))
+
+
+def with_payload(df, source: str = "request_data", name: str = "_p"):
+    """Add the parsed payload object of ``source`` as column ``name``."""
+    return df.withColumn(name, parse_object(source))
 
 
 def _path(key: str) -> str:

@@ -9,14 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (partition
-# coalescing and skew-join splitting), and JSON parsing that keeps the last of
-# repeated keys, as Python's json module does.
+# coalescing and skew-join splitting), and JSON parsing and map building that
+# keep the last of repeated keys, as Python's json module does.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
