@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -68,13 +65,16 @@ def is_null_value(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def _json(v: Column) -> Column:
+    return F.to_json(v)
+
+
 def is_string(v: Column) -> Column:
-    return F.coalesce(vtype(v) == "STRING", F.lit(False))
+    return F.coalesce(_json(v).startswith('"'), F.lit(False))
 
 
 def is_number(v: Column) -> Column:
-    t = vtype(v)
-    return F.coalesce(F.greatest(*[t.startswith(p) for p in NUMERIC_PREFIXES]), F.lit(False))
+    return F.coalesce(_json(v).rlike(r"^-?[0-9]"), F.lit(False))
 
 
 def text_of(v: Column) -> Column:
@@ -83,17 +83,14 @@ def text_of(v: Column) -> Column:
     return F.when(~is_null_value(v), F.try_variant_get(v, "$", "string"))
 
 
+_FALSY_JSON = ["null", '""', "false", "[]", "{}"]
+_ZERO_RE = r"^-?0+(\.0+)?([eE][-+]?[0-9]+)?$"
+
+
 def truthy(v: Column) -> Column:
-    """Python-style truth of a JSON value."""
-    t = vtype(v)
-    return (
-        F.when(is_null_value(v), F.lit(False))
-        .when(t == "STRING", F.try_variant_get(v, "$", "string") != "")
-        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(is_number(v), F.try_variant_get(v, "$", "double") != 0)
-        .when(t.startswith("ARRAY") | t.startswith("OBJECT"), F.to_json(v) .isin("[]", "{}") == F.lit(False))
-        .otherwise(F.lit(True))
-    )
+    """Python-style truth of a JSON value: absent, null, '', 0, false, [] and {} are false."""
+    j = _json(v)
+    return F.coalesce(~(j.isin(*_FALSY_JSON) | j.rlike(_ZERO_RE)), F.lit(False))
 
 
 def first_truthy(*values: Column) -> Column:
@@ -109,48 +106,43 @@ def text_field(obj: Column, key: str, default: str | None = "") -> Column:
 
 def text_or(obj: Column, keys: list[str], default: str | None) -> Column:
     """``p[k1] or p[k2] or ... or default`` as text."""
-    v = first_truthy(*[field(obj, k) for k in keys])
-    t = text_of(v)
-    return t if default is None else F.coalesce(t, F.lit(default))
+    picks = []
+    for k in keys:
+        v = field(obj, k)
+        picks.append(F.when(truthy(v), text_of(v)))
+    return F.coalesce(*picks, F.lit(default).cast("string"))
+
+
+def _numeric_text(v: Column) -> Column:
+    return F.trim(F.try_variant_get(v, "$", "string"))
 
 
 def int_of(v: Column) -> Column:
     """Integer reading of a value: integers, whole floats and numeric strings
     (such as ``"4"`` or ``"4.0"``); anything else gives NULL."""
-    t = vtype(v)
-    num = (
-        F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
-        .when(t == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("decimal(38,9)"))
-    )
+    num = _numeric_text(v).try_cast("decimal(38,9)")
     return F.when(num == F.floor(num), num.try_cast("bigint"))
 
 
 def int_or(obj: Column, keys: list[str], default: int | None) -> Column:
     """``p[k1] or p[k2] or ... or default`` read as an integer."""
-    v = first_truthy(*[field(obj, k) for k in keys])
-    n = int_of(v)
-    return n if default is None else F.coalesce(n, F.lit(default).cast("bigint"))
+    picks = []
+    for k in keys:
+        v = field(obj, k)
+        picks.append(F.when(truthy(v), int_of(v)))
+    return F.coalesce(*picks, F.lit(default).cast("bigint"))
 
 
 def double_of(v: Column) -> Column:
-    t = vtype(v)
-    return (
-        F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-        .when(t == "STRING", F.trim(F.try_variant_get(v, "$", "string")).try_cast("double"))
-    )
+    return F.when(~F.coalesce(_json(v).startswith("t") | _json(v).startswith("f"), F.lit(False)),
+                  _numeric_text(v).try_cast("double"))
 
 
 def bool_of(v: Column, default: bool | None = None) -> Column:
     """Boolean reading: JSON booleans, 0/1 and the usual words; else ``default``."""
-    t = vtype(v)
-    s = F.lower(F.trim(F.try_variant_get(v, "$", "string")))
-    b = (
-        F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(is_number(v) & (F.try_variant_get(v, "$", "double") == 1), F.lit(True))
-        .when(is_number(v) & (F.try_variant_get(v, "$", "double") == 0), F.lit(False))
-        .when((t == "STRING") & s.isin("true", "1", "yes", "on", "y", "t"), F.lit(True))
-        .when((t == "STRING") & s.isin("false", "0", "no", "off", "n", "f"), F.lit(False))
-    )
+    s = F.lower(_numeric_text(v))
+    b = (F.when(s.isin("true", "1", "yes", "on", "y", "t"), F.lit(True))
+         .when(s.isin("false", "0", "no", "off", "n", "f"), F.lit(False)))
     return b if default is None else F.coalesce(b, F.lit(default))
 
 
