@@ -122,8 +122,9 @@ def merge_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PLANS_CTE = """
-p AS (SELECT change_id, directory, arg_max(exit_code, (ts, seq)) AS exit_code, count(*) AS n
-      FROM plan_results GROUP BY 1, 2),
+p AS (SELECT change_id, directory, exit_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id, directory ORDER BY ts DESC, seq DESC) AS rn
+        FROM plan_results) WHERE rn = 1),
 mp AS (
   SELECT m.change_id, m.module, coalesce(p.exit_code = 0, false) AS passed
   FROM m LEFT JOIN p ON p.change_id = m.change_id AND p.directory = m.module
