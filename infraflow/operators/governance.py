@@ -60,20 +60,21 @@ def share_edges(requests: DataFrame) -> DataFrame:
             .where(F.col("dst").isNotNull()).distinct())
 
 
-def reachability(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """All (source, target, hops) with the shortest path length, source != target.
 
     Breadth-first: each round extends the newest frontier by one edge and keeps
     only pairs not reached before (an anti join), so every pair is produced
     once at its shortest distance.  Lineage is cut with ``checkpoint`` every few
-    rounds; the loop stops when a round adds nothing.
+    rounds; the loop stops when a round adds nothing, which happens after at
+    most as many rounds as the longest shortest path.
     """
     e = edges.select("src", "dst").distinct().cache()
     reached = e.where(F.col("src") != F.col("dst")).select(
         F.col("src").alias("source"), F.col("dst").alias("target"), F.lit(1).alias("hops"))
     frontier = e.select(F.col("src").alias("source"), F.col("dst").alias("node"))
     hops = 1
-    for _ in range(max_rounds):
+    while True:
         hops += 1
         step = (frontier.join(e, frontier["node"] == e["src"])
                 .select("source", F.col("dst").alias("node")).distinct())
