@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from infraflow.functions.sequence import rank_within
 from infraflow.functions.text import contains_like, contains_plain
 from infraflow.sources.tables import norm_enum
 
@@ -157,8 +158,7 @@ def request_timelines(requests: DataFrame, events: DataFrame, keys: DataFrame) -
         F.lit(None).cast("timestamp").alias("created_at"))
     ev = distinct_events(events.select("id", "request_id", "event_type", "created_at"))
     found = known.where(F.col("request_id").isNotNull()).join(ev, "request_id", "inner")
-    w = Window.partitionBy("jira_ticket_key").orderBy(*newest_first())
-    found = found.select("jira_ticket_key", F.lit("found").alias("outcome"),
-                         F.row_number().over(w).alias("position"), F.col("id").alias("event_id"),
-                         "event_type", "created_at")
+    found = rank_within(found, "jira_ticket_key", newest_first(), "position")
+    found = found.select("jira_ticket_key", F.lit("found").alias("outcome"), "position",
+                         F.col("id").alias("event_id"), "event_type", "created_at")
     return found.unionByName(missing)

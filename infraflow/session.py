@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
         path = tempfile.mkdtemp(prefix="infraflow-")
         sc.setCheckpointDir(path)
