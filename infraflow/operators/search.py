@@ -116,12 +116,27 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def activity_feed(events: DataFrame, requests: DataFrame, limit: int = 50) -> DataFrame:
-    """The newest events of known requests with their request's ticket, type and requester."""
+    """The newest events of known requests with their request's ticket, type and requester.
+
+    Only a distributed top-N of the events is read (each task keeps its N
+    newest rows), joined to the requests and de-duplicated.  Re-delivered
+    copies and events of unknown requests can leave fewer than ``limit`` rows;
+    then N grows and the top-N is taken again, so no step shuffles the whole
+    event table.
+    """
     if not 1 <= limit <= 200:
         raise ValueError("limit must be between 1 and 200")
     req = requests.select(F.col("id").alias("request_id"), "jira_ticket_key", "request_type", "requester_email")
-    ev = distinct_events(events.select("id", "request_id", "event_type", "created_at"))
-    top = ev.join(req, "request_id", "inner").orderBy(*newest_first()).limit(limit)
+    ev = events.select("id", "request_id", "event_type", "created_at")
+    n = 2 * limit
+    while True:
+        cand = ev.orderBy(*newest_first()).limit(n)
+        matched = cand.join(req, "request_id", "inner").dropDuplicates(["id"]).cache()
+        if matched.count() >= limit or cand.count() < n:
+            break
+        matched.unpersist()
+        n *= 4
+    top = matched.orderBy(*newest_first()).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*newest_first())).alias("position"),
                       F.col("id").alias("event_id"), "event_type", "created_at", "jira_ticket_key",
                       "request_type", "requester_email")
