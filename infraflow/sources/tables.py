@@ -89,6 +89,26 @@ ACCOUNT_TEXT_DEFAULTS = [
 ]
 
 
+def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+              partitions: int = 64, lower_id: int | None = None, upper_id: int | None = None) -> DataFrame:
+    """Read a table from a database in parallel, split into ``partitions`` ranges of ``id``.
+
+    Without bounds, the id range is read first with one small query.  Columns
+    are cast to the declared schema so downstream code sees the same types as
+    with file exports.
+    """
+    props = dict(properties or {})
+    if lower_id is None or upper_id is None:
+        bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b", properties=props)
+                  .first())
+        lower_id, upper_id = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lower_id, upperBound=upper_id + 1,
+                         numPartitions=partitions, properties=props)
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
