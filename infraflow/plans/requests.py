@@ -23,8 +23,22 @@ def _load_and_write(spark: SparkSession, data_dir: str, name: str, normalize) ->
 
 
 def load_infra_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load of the request table with defaults filled, written as the clean base table."""
-    return _load_and_write(spark, data_dir, "infra_requests", normalize_requests)
+    """Typed load of the request table with defaults filled, written as the clean base table.
+
+    The table is written partitioned by request type (most readers filter on
+    it, so whole folders are skipped) and sorted by team and creation time
+    inside each file, so Parquet row-group statistics skip data for team and
+    time filters.
+    """
+    clean = normalize_requests(raw(spark, data_dir, "infra_requests"))
+    path = output_dir(spark, "clean/infra_requests")
+    # Range partitioning on (type, team, time) gives balanced writers: a large
+    # type spans several tasks, and each task's files are already sorted.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (clean.repartitionByRange(n, "request_type", "team_name", "created_at")
+     .sortWithinPartitions("request_type", "team_name", "created_at")
+     .write.mode("overwrite").partitionBy("request_type").parquet(path))
+    return spark.read.parquet(path).select(*clean.columns)
 
 
 LOAD_INFRA_REQUESTS_SQL = """
