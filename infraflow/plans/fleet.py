@@ -77,3 +77,126 @@ SELECT team_name, current_version, count(*)::BIGINT AS clusters,
   list_position(['1.27','1.28','1.29','1.30','1.31','1.32'], current_version) IS NOT NULL AS known
 FROM c GROUP BY 1, 2
 """
+
+
+# Plain-SQL statements of the fleet views.  ``_p`` is the payload when it is a
+# JSON object; the helpers spell out the payload's ``a or b`` fallback rules.
+
+def _get(key: str, src: str = "_p") -> str:
+    return f"json_extract_string({src}, '$.{key}')"
+
+
+def _truthy(key: str, src: str = "_p") -> str:
+    t = f"json_type({src}, '$.{key}')"
+    v = _get(key, src)
+    return (f"(CASE WHEN {t} = 'VARCHAR' THEN {v} <> '' WHEN {t} = 'BOOLEAN' THEN {v} = 'true' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({v} AS DOUBLE) <> 0 "
+            f"WHEN {t} = 'ARRAY' THEN json_array_length({src}, '$.{key}') > 0 "
+            f"WHEN {t} = 'OBJECT' THEN len(json_keys({src}, '$.{key}')) > 0 ELSE false END)")
+
+
+def _text_or(keys: list[str], default: str) -> str:
+    parts = [f"CASE WHEN {_truthy(k)} THEN {_get(k)} END" for k in keys]
+    return f"coalesce({', '.join(parts)}, '{default}')"
+
+
+def _int_or(keys: list[str], default: int) -> str:
+    parts = []
+    for k in keys:
+        d = f"TRY_CAST(trim({_get(k)}) AS DECIMAL(38, 9))"
+        parts.append(f"CASE WHEN {_truthy(k)} AND {d} = floor({d}) THEN CAST({d} AS BIGINT) END")
+    return f"coalesce({', '.join(parts)}, {default})"
+
+
+_PAYLOAD = ("CASE WHEN json_valid(request_data) AND json_type(request_data) = 'OBJECT' "
+            "THEN request_data END AS _p")
+_VERSIONS = "['1.27', '1.28', '1.29', '1.30', '1.31', '1.32']"
+_STATUS = "lower(trim(status))"
+
+LIST_UPGRADES_SQL = f"""
+WITH r AS (SELECT *, {_PAYLOAD} FROM infra_requests WHERE request_type = 'eks-upgrade')
+SELECT id, jira_ticket_key, {_STATUS} AS status,
+  coalesce({_get('current_version')}, '') AS current_version, coalesce({_get('target_version')}, '') AS target_version,
+  coalesce(nullif({_get('upgrade_strategy')}, ''), 'rolling') AS upgrade_strategy,
+  coalesce({_get('source_request_key')}, '') AS source_request_key, created_at
+FROM r
+"""
+
+SRE_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, {_PAYLOAD} FROM infra_requests WHERE request_type = 'sre-onboarding')
+SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE {_STATUS} = 'deployed')::BIGINT AS deployed,
+  count(*) FILTER (WHERE {_STATUS} NOT IN ('deployed', 'failed'))::BIGINT AS in_progress,
+  count(*) FILTER (WHERE coalesce(TRY_CAST({_get('slo_availability_target')} AS DOUBLE) <> 0, false))::BIGINT
+    AS with_slo
+FROM r
+"""
+
+_CLUSTERS_CTE = f"""
+c AS (
+  SELECT id, jira_ticket_key, team_name, {_text_or(['cluster_version', 'kubernetes_version'], '1.30')} AS current_version,
+    {_int_or(['node_desired_size', 'min_nodes'], 3)}::INT AS node_desired
+  FROM (SELECT *, {_PAYLOAD} FROM infra_requests) WHERE request_type = 'eks-cluster' AND {_STATUS} = 'deployed'
+), u AS (
+  SELECT src, arg_max(jira_ticket_key, id) AS active_upgrade_key FROM (
+    SELECT id, jira_ticket_key, {_get('source_request_key')} AS src FROM (SELECT *, {_PAYLOAD} FROM infra_requests)
+    WHERE request_type = 'eks-upgrade' AND {_STATUS} NOT IN ('deployed', 'failed', 'cancelled'))
+  WHERE src IS NOT NULL GROUP BY src
+), inv AS (
+  SELECT c.*, list_position({_VERSIONS}, current_version) AS pos, u.active_upgrade_key
+  FROM c LEFT JOIN u ON u.src = c.jira_ticket_key
+)"""
+
+CLUSTER_INVENTORY_SQL = f"""
+WITH {_CLUSTERS_CTE}
+SELECT id, jira_ticket_key, team_name, current_version,
+  CASE WHEN pos BETWEEN 1 AND 5 THEN {_VERSIONS}[pos + 1] END AS next_version,
+  (CASE WHEN pos IS NULL THEN 0 ELSE 6 - pos END)::INT AS versions_behind, node_desired, active_upgrade_key,
+  coalesce(pos BETWEEN 1 AND 5, false) AND active_upgrade_key IS NULL AS upgrade_available
+FROM inv
+"""
+
+FLEET_SUMMARY_SQL = f"""
+WITH {_CLUSTERS_CTE}
+SELECT (SELECT count(*) FROM inv)::BIGINT AS clusters,
+  (SELECT count(*) FROM inv WHERE pos BETWEEN 1 AND 5 AND active_upgrade_key IS NULL)::BIGINT AS upgradable,
+  (SELECT count(*) FROM inv WHERE NOT coalesce(pos BETWEEN 1 AND 5, false)
+     AND active_upgrade_key IS NULL)::BIGINT AS up_to_date,
+  (SELECT count(*) FROM infra_requests WHERE request_type = 'eks-upgrade' AND {_STATUS} IN ('deployed', 'failed'))::BIGINT
+    AS upgrades_finished,
+  (SELECT count(*) FROM infra_requests WHERE request_type = 'eks-upgrade'
+     AND {_STATUS} NOT IN ('deployed', 'failed'))::BIGINT AS upgrades_in_flight
+"""
+
+_ONBOARDINGS_CTE = f"""
+o AS (
+  SELECT src, arg_max(jira_ticket_key, id) AS argocd_key, arg_max({_STATUS}, id) AS argocd_status FROM (
+    SELECT id, jira_ticket_key, status, coalesce({_get('source_cluster_key')}, '') AS src
+    FROM (SELECT *, {_PAYLOAD} FROM infra_requests)
+    WHERE request_type = 'argocd-onboarding' AND {_STATUS} NOT IN ('failed', 'cancelled'))
+  WHERE src <> '' GROUP BY src
+)"""
+
+GITOPS_ELIGIBILITY_SQL = f"""
+WITH {_ONBOARDINGS_CTE}, c AS (
+  SELECT *, {_PAYLOAD}, CASE WHEN json_valid(deployment_outputs) AND json_type(deployment_outputs) = 'OBJECT'
+    THEN deployment_outputs END AS _o
+  FROM infra_requests WHERE request_type = 'eks-cluster' AND {_STATUS} = 'deployed'
+)
+SELECT c.id, c.jira_ticket_key, c.team_name, coalesce({_get('cluster_endpoint', '_o')}, '') AS cluster_endpoint,
+  CASE WHEN coalesce({_get('cluster_version')}, '') <> '' THEN {_get('cluster_version')}
+       ELSE coalesce({_get('kubernetes_version')}, '') END AS cluster_version,
+  o.src IS NOT NULL AS has_argocd, o.argocd_key, o.argocd_status
+FROM c LEFT JOIN o ON o.src = c.jira_ticket_key
+"""
+
+GITOPS_SUMMARY_SQL = f"""
+WITH {_ONBOARDINGS_CTE}, ob AS (SELECT *, {_PAYLOAD} FROM infra_requests WHERE request_type = 'argocd-onboarding')
+SELECT (SELECT count(*) FROM ob)::BIGINT AS projects,
+  (SELECT count(*) FROM ob WHERE {_STATUS} = 'deployed')::BIGINT AS deployed_projects,
+  (SELECT coalesce(sum(
+     CASE WHEN json_type(_p, '$.services') = 'ARRAY' THEN json_array_length(_p, '$.services') ELSE 0 END *
+     CASE WHEN json_type(_p, '$.environments') = 'ARRAY' THEN json_array_length(_p, '$.environments') ELSE 3 END),
+     0) FROM ob)::BIGINT AS applications,
+  (SELECT count(*) FROM infra_requests r WHERE request_type = 'eks-cluster' AND {_STATUS} = 'deployed'
+     AND NOT EXISTS (SELECT 1 FROM o WHERE o.src = r.jira_ticket_key))::BIGINT AS clusters_not_onboarded
+"""
