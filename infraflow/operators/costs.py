@@ -111,11 +111,11 @@ def _sizing(requests: DataFrame) -> DataFrame:
     flag_v = get(_lookup({k: v[4] for k, v in _SIZING.items()}, t, "string"))
     amount_v = get(_lookup({k: (v[5] or [None])[0] for k, v in _SIZING.items()}, t, "string"))
     r = r.withColumns({"_sv": size_v, "_q1": q1, "_q2": q2, "_fv": flag_v, "_av": amount_v}).drop("_m")
-    sv, q1, q2, av = F.col("_sv"), F.col("_q1"), F.col("_q2"), F.col("_av")
+    sv, q1, q2, av = P.ref("_sv"), P.ref("_q1"), P.ref("_q2"), P.ref("_av")
     size = F.coalesce(F.when(P.truthy(sv), P.text_of(sv)), _lookup({k: v[1] for k, v in _SIZING.items()}, t, "string"))
     qty = F.coalesce(F.when(P.truthy(q1), P.int_of(q1)), F.when(P.truthy(q2), P.int_of(q2)),
                      _lookup({k: v[3] for k, v in _SIZING.items()}, t, "bigint"), F.lit(1).cast("bigint"))
-    flag = P.truthy(F.col("_fv"))
+    flag = P.truthy(P.ref("_fv"))
     amount = F.coalesce(F.when(P.truthy(av), P.int_of(av)), _lookup({k: v[6] for k, v in _SIZING.items()}, t, "bigint"))
     return r.withColumns({"_size": size, "_qty": qty, "_flag": flag, "_amount": amount}).drop(
         "_sv", "_q1", "_q2", "_fv", "_av")

@@ -19,8 +19,8 @@ def _level_or_default(p: Column, key: str) -> Column:
 
 def effective_grants(requests: DataFrame) -> DataFrame:
     """Highest level per (principal, resource) over deployed access and sharing requests."""
-    r = P.with_payload(requests.where(norm_enum("status") == "deployed")).where(F.col("_p").isNotNull())
-    p, t = F.col("_p"), F.col("request_type")
+    r = P.with_payload(requests.where(norm_enum("status") == "deployed")).where(P.ref("_p").isNotNull())
+    p, t = P.ref("_p"), F.col("request_type")
     empty = F.array().cast("array<string>")
     principals = F.coalesce(P.string_list(P.field(p, "principal_arns")), empty)
     access = F.transform(principals, lambda x: F.struct(
@@ -55,7 +55,7 @@ def share_edges(requests: DataFrame) -> DataFrame:
     r = P.with_payload(requests.where((F.col("request_type") == "cross-account-share")
                                       & (norm_enum("status") == "deployed")
                                       & (F.coalesce(F.col("account_id"), F.lit("")) != "")))
-    targets = P.string_list(P.field(F.col("_p"), "target_account_ids"))
+    targets = P.string_list(P.field(P.ref("_p"), "target_account_ids"))
     return (r.select(F.col("account_id").alias("src"), F.explode(targets).alias("dst"))
             .where(F.col("dst").isNotNull()).distinct())
 

@@ -16,18 +16,13 @@ from infraflow.operators import ingest
 from infraflow.operators.validation import validate_forms
 from infraflow.plans.common import raw
 from infraflow.plans.intake import FIXTURE_SECRET
-from infraflow.session import configure, output_dir
+from infraflow.session import batch_id, configure, output_dir
 from infraflow.sources import webhooks as wh
 from infraflow.sources.tables import write_snapshot
 from infraflow.streaming.feeds import read_log_stream
 from infraflow.streaming.runner import run_to_sink
 
 
-def _batch(df: DataFrame) -> str:
-    row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).first()
-    return f"{row['lo']}-{row['hi']}-{row['n']}"
-
-
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portal form checked against the rules of its type, with all failing fields."""
     forms = raw(spark, data_dir, "request_forms")
@@ -56,7 +51,7 @@ def ingest_portal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = raw(spark, data_dir, "request_forms")
     requests, events, rejects = ingest.ingest_portal(forms, raw(spark, data_dir, "infra_requests"),
                                                      raw(spark, data_dir, "team_accounts"))
-    return _write_all(spark, "portal", _batch(forms), requests, events, rejects)
+    return _write_all(spark, "portal", batch_id(forms), requests, events, rejects)
 
 
 def _mapped_webhooks(raw_hooks: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = raw(spark, data_dir, "team_accounts")
     mapped = _mapped_webhooks(hooks)
     requests, events, rejects = ingest.ingest_webhook_forms(mapped, raw(spark, data_dir, "infra_requests"), accounts)
-    batch = _batch(hooks)
+    batch = batch_id(hooks)
     registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped), accounts)
     write_snapshot(registered, output_dir(spark, f"account_registrations/webhook/batch={batch}"))
     return _write_all(spark, "webhook", batch, requests, events, rejects)

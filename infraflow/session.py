@@ -76,6 +76,23 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name)
 
 
+def batch_id(df) -> str:
+    """A stable name for one input batch: a rerun on the same input gets the same id.
+
+    File-backed inputs are named by a hash of their file listing, which costs
+    no scan; other inputs fall back to their seq range and row count.
+    """
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    files = sorted(df.inputFiles())
+    if files:
+        return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()[:20]
+    row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).first()
+    return f"{row['lo']}-{row['hi']}-{row['n']}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location for a one-off output such as a stream checkpoint."""
     return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
