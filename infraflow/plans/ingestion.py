@@ -16,7 +16,7 @@ from infraflow.operators import ingest
 from infraflow.operators.validation import validate_forms
 from infraflow.plans.common import raw
 from infraflow.plans.intake import FIXTURE_SECRET
-from infraflow.session import batch_id, configure, output_dir
+from infraflow.session import batch_id, configure, output_dir, shared_dir
 from infraflow.sources import webhooks as wh
 from infraflow.sources.tables import write_snapshot
 from infraflow.streaming.feeds import read_log_stream
@@ -55,9 +55,11 @@ def ingest_portal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mapped_webhooks(raw_hooks: DataFrame) -> DataFrame:
+    """Verified deliveries mapped to forms, checkpointed once: several outputs read them."""
     verified = wh.verify_signatures(raw_hooks, FIXTURE_SECRET).where("signature_ok")
     parsed = wh.parse_webhooks(verified)
-    return wh.webhook_forms(parsed.where(F.col("has_key")))
+    shared_dir(raw_hooks.sparkSession)
+    return wh.webhook_forms(parsed.where(F.col("has_key"))).checkpoint(eager=True)
 
 
 def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
