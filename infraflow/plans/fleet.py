@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from infraflow.operators import fleet
 from infraflow.plans.common import raw
+from infraflow.plans.sqltext import PAYLOAD as _PAYLOAD
+from infraflow.plans.sqltext import get as _get
+from infraflow.plans.sqltext import int_or as _int_or
+from infraflow.plans.sqltext import string_list
+from infraflow.plans.sqltext import text_or as _text_or
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,37 +84,8 @@ FROM c GROUP BY 1, 2
 """
 
 
-# Plain-SQL statements of the fleet views.  ``_p`` is the payload when it is a
-# JSON object; the helpers spell out the payload's ``a or b`` fallback rules.
+# Plain-SQL statements of the fleet views.
 
-def _get(key: str, src: str = "_p") -> str:
-    return f"json_extract_string({src}, '$.{key}')"
-
-
-def _truthy(key: str, src: str = "_p") -> str:
-    t = f"json_type({src}, '$.{key}')"
-    v = _get(key, src)
-    return (f"(CASE WHEN {t} = 'VARCHAR' THEN {v} <> '' WHEN {t} = 'BOOLEAN' THEN {v} = 'true' "
-            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({v} AS DOUBLE) <> 0 "
-            f"WHEN {t} = 'ARRAY' THEN json_array_length({src}, '$.{key}') > 0 "
-            f"WHEN {t} = 'OBJECT' THEN len(json_keys({src}, '$.{key}')) > 0 ELSE false END)")
-
-
-def _text_or(keys: list[str], default: str) -> str:
-    parts = [f"CASE WHEN {_truthy(k)} THEN {_get(k)} END" for k in keys]
-    return f"coalesce({', '.join(parts)}, '{default}')"
-
-
-def _int_or(keys: list[str], default: int) -> str:
-    parts = []
-    for k in keys:
-        d = f"TRY_CAST(trim({_get(k)}) AS DECIMAL(38, 9))"
-        parts.append(f"CASE WHEN {_truthy(k)} AND {d} = floor({d}) THEN CAST({d} AS BIGINT) END")
-    return f"coalesce({', '.join(parts)}, {default})"
-
-
-_PAYLOAD = ("CASE WHEN json_valid(request_data) AND json_type(request_data) = 'OBJECT' "
-            "THEN request_data END AS _p")
 _VERSIONS = "['1.27', '1.28', '1.29', '1.30', '1.31', '1.32']"
 _STATUS = "lower(trim(status))"
 
@@ -200,3 +176,30 @@ SELECT (SELECT count(*) FROM ob)::BIGINT AS projects,
   (SELECT count(*) FROM infra_requests r WHERE request_type = 'eks-cluster' AND {_STATUS} = 'deployed'
      AND NOT EXISTS (SELECT 1 FROM o WHERE o.src = r.jira_ticket_key))::BIGINT AS clusters_not_onboarded
 """
+
+LIST_ONBOARDINGS_SQL = f"""
+WITH r AS (SELECT *, {_PAYLOAD} FROM infra_requests WHERE request_type = 'argocd-onboarding')
+SELECT id, jira_ticket_key, {_STATUS} AS status,
+  coalesce({_get('project_name')}, '') AS project_name, coalesce({_get('namespace')}, '') AS namespace,
+  {string_list('services')} AS services, {string_list('environments')} AS environments,
+  coalesce({_get('image_registry')}, '') AS image_registry, coalesce({_get('source_cluster_key')}, '') AS source_cluster_key,
+  coalesce({_get('cluster_endpoint')}, '') AS cluster_endpoint
+FROM r
+"""
+
+SRE_INVENTORY_SQL = f"""
+WITH r AS (SELECT *, {_PAYLOAD} FROM infra_requests WHERE request_type = 'sre-onboarding'),
+v AS (
+  SELECT id, {_STATUS} AS status,
+    CASE WHEN json_type(_p, '$.slo_availability_target') <> 'BOOLEAN'
+      THEN TRY_CAST(trim({_get('slo_availability_target')}) AS DOUBLE) END AS slo_availability_target,
+    CASE WHEN TRY_CAST(trim({_get('slo_latency_p99_ms')}) AS DECIMAL(38, 9))
+              = floor(TRY_CAST(trim({_get('slo_latency_p99_ms')}) AS DECIMAL(38, 9)))
+      THEN CAST(TRY_CAST(trim({_get('slo_latency_p99_ms')}) AS DECIMAL(38, 9)) AS INT) END AS slo_latency_p99_ms,
+    coalesce({_get('incident_tool')}, '') AS incident_tool
+  FROM r
+)
+SELECT id, status, slo_availability_target, slo_latency_p99_ms, incident_tool,
+  coalesce(slo_availability_target <> 0, false) AS has_slo, incident_tool NOT IN ('', 'none') AS has_incident_tool
+FROM v
+"""

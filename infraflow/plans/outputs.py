@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from infraflow.operators import manifests as M
 from infraflow.operators import repo
 from infraflow.plans.common import raw
+from infraflow.plans.sqltext import PAYLOAD, get, string_list
 from infraflow.session import output_dir
 from infraflow.sources.tables import write_snapshot
 
@@ -25,6 +26,18 @@ def resource_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.with_resource_name(_requests(spark, data_dir)).select("id", "resource_name")
 
 
+_NAME_KEYS = ["cluster_name", "db_name", "bucket_name", "service_name", "function_name", "table_name", "vpc_name",
+              "domain_name", "account_name", "summary", "store_name", "data_lake_name", "access_name",
+              "classification_name", "share_name", "database_name"]
+
+RESOURCE_NAMES_SQL = f"""
+WITH r AS (SELECT *, {PAYLOAD} FROM infra_requests)
+SELECT id, coalesce({", ".join(f"CASE WHEN json_type(_p, '$.{k}') = 'VARCHAR' AND {get(k)} <> '' THEN {get(k)} END"
+                               for k in _NAME_KEYS)}, coalesce(team_name, '') || '-' || request_type) AS resource_name
+FROM r
+"""
+
+
 def pr_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's pull-request number read from its URL."""
     return _requests(spark, data_dir).select("id", M.pr_number(F.col("pr_url")).alias("pr_number"))
@@ -79,6 +92,24 @@ def application_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.application_matrix(_requests(spark, data_dir))
 
 
+APPLICATION_MATRIX_SQL = f"""
+WITH r AS (SELECT id, {PAYLOAD} FROM infra_requests WHERE request_type = 'argocd-onboarding'),
+l AS (SELECT id, coalesce({get('namespace')}, '') AS ns, {string_list('services')} AS services,
+        {string_list('environments', default="['dev', 'staging', 'prod']")} AS envs FROM r),
+e AS (SELECT id, ns, services, unnest(envs) AS environment FROM l),
+p AS (SELECT id, ns, environment, unnest(services) AS service FROM e)
+SELECT id, environment, service, environment || '-' || service AS app_name, ns || '-' || environment AS namespace,
+  environment || '-latest' AS image_tag,
+  (CASE environment WHEN 'prod' THEN 3 WHEN 'staging' THEN 2 ELSE 1 END)::INT AS replicas,
+  (CASE environment WHEN 'prod' THEN 500 WHEN 'staging' THEN 250 ELSE 100 END)::INT AS cpu_request_m,
+  (CASE environment WHEN 'prod' THEN 1000 WHEN 'staging' THEN 500 ELSE 250 END)::INT AS cpu_limit_m,
+  (CASE environment WHEN 'prod' THEN 512 WHEN 'staging' THEN 256 ELSE 128 END)::INT AS memory_request_mi,
+  (CASE environment WHEN 'prod' THEN 1024 WHEN 'staging' THEN 512 ELSE 256 END)::INT AS memory_limit_mi,
+  environment = 'prod' AS autoscaling
+FROM p
+"""
+
+
 def upsert_repo_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current file table from all file writes; written as a fresh snapshot."""
     table = repo.upsert_files(raw(spark, data_dir, "changed_files"))
