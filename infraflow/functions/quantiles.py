@@ -27,7 +27,11 @@ def exact_quantile_disc(df: DataFrame, groups: list[str], value: str, q: float,
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"))
     stats = stats.select(*groups, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     v = F.col("_v")
-    inside = vals.join(stats, groups, "inner").groupBy(*groups, "n", "_lo", "_hi").agg(
+    # Group keys may be NULL; NULL groups are groups too, so join null-safely.
+    renamed = stats.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)], "n", "_lo", "_hi")
+    cond = [vals[g].eqNullSafe(renamed[f"_k{i}"]) for i, g in enumerate(groups)]
+    joined = vals.join(renamed, cond, "inner").drop(*[f"_k{i}" for i in range(len(groups))])
+    inside = joined.groupBy(*groups, "n", "_lo", "_hi").agg(
         F.count_if(v < F.col("_lo")).alias("_below"),
         F.count_if(v == F.col("_lo")).alias("_at_lo"),
         F.count_if(v == F.col("_hi")).alias("_at_hi"),
