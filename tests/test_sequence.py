@@ -47,8 +47,9 @@ def test_exact_quantile_matches_sort(spark):
     import math
     # Groups with many ties, a single value, and a long tail.
     rows = [("a", float(i % 7)) for i in range(5000)] + [("b", 3.0)] + [("c", float(i) ** 1.5) for i in range(2000)]
+    rows += [(None, float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.n, r.quantile) for r in exact_quantile_disc(df, ["g"], "v", 0.99, accuracy=100).collect()}
-    for g in "abc":
+    for g in ["a", "b", "c", None]:
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == (len(vals), vals[math.ceil(0.99 * len(vals)) - 1]), g
