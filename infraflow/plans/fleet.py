@@ -11,6 +11,7 @@ from infraflow.plans.sqltext import get as _get
 from infraflow.plans.sqltext import int_or as _int_or
 from infraflow.plans.sqltext import string_list
 from infraflow.plans.sqltext import text_or as _text_or
+from infraflow.plans.sqltext import truthy
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +204,27 @@ SELECT id, status, slo_availability_target, slo_latency_p99_ms, incident_tool,
   coalesce(slo_availability_target <> 0, false) AS has_slo, incident_tool NOT IN ('', 'none') AS has_incident_tool
 FROM v
 """
+
+_NG = "json_extract(_p, '$.stages.node_groups')"
+
+UPGRADE_PROGRESS_SQL = f"""
+WITH r AS (SELECT id, {_PAYLOAD} FROM infra_requests WHERE request_type = 'eks-upgrade'),
+g AS (
+  SELECT id, _p,
+    CASE WHEN json_type(_p, '$.stages.node_groups.nodes_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         AND TRY_CAST({_get('stages.node_groups.nodes_total')} AS DOUBLE) > 0
+      THEN CAST(floor(TRY_CAST({_get('stages.node_groups.nodes_upgraded')} AS DOUBLE) * 100
+           / TRY_CAST({_get('stages.node_groups.nodes_total')} AS DOUBLE) + 0.5) AS INT) END AS node_percent,
+    CAST(ceil(coalesce(CASE WHEN {truthy('nodes_total', _NG)} THEN TRY_CAST({_get('nodes_total', _NG)} AS DOUBLE) END, 3.0)
+      / coalesce(CASE WHEN {truthy('max_unavailable', _NG)} THEN TRY_CAST({_get('max_unavailable', _NG)} AS DOUBLE) END,
+                 CASE WHEN {truthy('node_max_unavailable')} THEN TRY_CAST({_get('node_max_unavailable')} AS DOUBLE) END,
+                 1.0)) * 8 AS INT) AS est_minutes
+  FROM r
+)
+SELECT id, s.stage, s.stage_order::INT AS stage_order,
+  coalesce(CASE s.stage WHEN 'pre_checks' THEN {_get('pre_checks.status')}
+    ELSE json_extract_string(_p, '$.stages.' || s.stage || '.status') END, 'pending') AS stage_status,
+  node_percent, est_minutes
+FROM g, (VALUES ('pre_checks', 1), ('control_plane', 2), ('addons', 3), ('node_groups', 4), ('post_checks', 5))
+  s(stage, stage_order)
+"""

@@ -77,6 +77,32 @@ def carve_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.carve_subnets(_requests(spark, data_dir), region="eu-central-1")
 
 
+CARVE_SUBNETS_SQL = f"""
+WITH r AS (
+  SELECT id, coalesce(nullif({get('vpc_cidr')}, ''), '10.0.0.0/16') AS cidr
+  FROM (SELECT *, {PAYLOAD} FROM infra_requests) WHERE request_type IN ('vpc', 'eks-cluster')
+), m AS (
+  SELECT id, regexp_extract(cidr, '^([0-9]{{1,3}})[.]([0-9]{{1,3}})[.]([0-9]{{1,3}})[.]([0-9]{{1,3}})/([0-9]{{1,2}})$',
+         ['a', 'b', 'c', 'd', 'p']) AS x
+  FROM r WHERE regexp_full_match(cidr, '[0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}/[0-9]{{1,2}}')
+), v AS (
+  SELECT id, CAST(x.a AS BIGINT) AS a, CAST(x.b AS BIGINT) AS b, CAST(x.c AS BIGINT) AS c, CAST(x.d AS BIGINT) AS d,
+    CAST(x.p AS BIGINT) AS p FROM m
+), n AS (
+  SELECT id, p, ((a * 16777216 + b * 65536 + c * 256 + d) // CAST(pow(2, 32 - p) AS BIGINT))
+    * CAST(pow(2, 32 - p) AS BIGINT) AS base
+  FROM v WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND p + 4 <= 32
+), s AS (SELECT id, p, base + blk * CAST(pow(2, 28 - p) AS BIGINT) AS addr, blk FROM n, range(9) t(blk))
+SELECT id, blk::INT AS block,
+  CASE WHEN blk < 3 THEN 'private' WHEN blk < 6 THEN 'public' ELSE 'database' END AS tier,
+  'eu-central-1' || ['a', 'b', 'c'][blk % 3 + 1] AS zone,
+  CAST(addr // 16777216 AS VARCHAR) || '.' || CAST(addr // 65536 % 256 AS VARCHAR) || '.'
+    || CAST(addr // 256 % 256 AS VARCHAR) || '.' || CAST(addr % 256 AS VARCHAR) || '/' || CAST(p + 4 AS VARCHAR)
+    AS subnet
+FROM s
+"""
+
+
 def effective_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived settings of each request as (ticket, setting, value) rows."""
     return M.effective_config(_requests(spark, data_dir))
