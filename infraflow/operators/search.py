@@ -142,8 +142,12 @@ def activity_feed(events: DataFrame, requests: DataFrame, limit: int = 50) -> Da
                       "request_type", "requester_email")
 
 
-def request_details(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Every request with its events nested oldest first.
+def request_details(requests: DataFrame, events: DataFrame, keys: DataFrame | None = None,
+                    request_type: str = "") -> DataFrame:
+    """Requests with their events nested oldest first.
+
+    ``keys`` (a ``jira_ticket_key`` column) and ``request_type`` narrow the
+    requests, as a detail page for one ticket or one kind of request does.
 
     Events are grouped by request with a set aggregate, which also drops
     re-delivered copies (they are identical) during the map-side partial
@@ -156,6 +160,10 @@ def request_details(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.transform("ev", lambda e: F.struct(e["id"].alias("id"), e["event_type"].alias("event_type"),
                                              e["created_at"].alias("created_at"))).alias("events"))
     empty = F.array().cast("array<struct<id:bigint,event_type:string,created_at:timestamp>>")
+    if keys is not None:
+        requests = requests.join(keys.select("jira_ticket_key"), "jira_ticket_key", "left_semi")
+    if request_type:
+        requests = requests.where(F.col("request_type") == request_type)
     return (requests.select("id", "jira_ticket_key")
             .join(nested, requests["id"] == nested["request_id"], "left")
             .select("id", "jira_ticket_key", F.coalesce("events", empty).alias("events"))

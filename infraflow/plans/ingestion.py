@@ -69,7 +69,7 @@ def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped = _mapped_webhooks(hooks)
     requests, events, rejects = ingest.ingest_webhook_forms(mapped, raw(spark, data_dir, "infra_requests"), accounts)
     batch = batch_id(hooks)
-    registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped), accounts)
+    registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped), accounts, channel="webhook")
     write_snapshot(registered, output_dir(spark, f"account_registrations/webhook/batch={batch}"))
     return _write_all(spark, "webhook", batch, requests, events, rejects)
 
