@@ -30,12 +30,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "infraflow") -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+                  app_name: str = "infraflow", driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; it only takes effect when this call starts the JVM.
+    """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in JOB_CONF.items():
