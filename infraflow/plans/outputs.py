@@ -108,6 +108,49 @@ def effective_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.effective_config(_requests(spark, data_dir))
 
 
+def _bool(key: str, default: str) -> str:
+    w = f"lower(trim({get(key)}))"
+    return (f"CASE WHEN {w} IN ('true', '1', 'yes', 'on', 'y', 't') THEN 'true' "
+            f"WHEN {w} IN ('false', '0', 'no', 'off', 'n', 'f') THEN 'false' ELSE '{default}' END")
+
+
+_STORAGE = f"TRY_CAST(trim({get('allocated_storage')}) AS DECIMAL(38, 9))"
+
+EFFECTIVE_CONFIG_SQL = f"""
+WITH r AS (
+  SELECT *, {PAYLOAD}, coalesce(environment = 'prod', false) AS prod FROM infra_requests
+), s AS (
+  SELECT jira_ticket_key, 'tag_team' AS setting, coalesce(team_name, '') AS value FROM r
+  UNION ALL SELECT jira_ticket_key, 'tag_environment', coalesce(environment, '') FROM r
+  UNION ALL SELECT jira_ticket_key, 'tag_cost_center', coalesce(cost_center, '') FROM r
+  UNION ALL SELECT jira_ticket_key, 'tag_ticket', coalesce(jira_ticket_key, '') FROM r
+  UNION ALL SELECT jira_ticket_key, 'single_nat_gateway',
+    CASE WHEN prod THEN 'false' ELSE {_bool('single_nat_gateway', 'false')} END FROM r WHERE request_type = 'vpc'
+  UNION ALL SELECT jira_ticket_key, 'endpoint_public_access',
+    CASE WHEN {_bool('private_cluster', 'true')} = 'true' THEN 'false' ELSE 'true' END
+    FROM r WHERE request_type = 'eks-cluster'
+  UNION ALL SELECT jira_ticket_key, 'log_retention_days', CASE WHEN prod THEN '90' ELSE '30' END
+    FROM r WHERE request_type = 'eks-cluster'
+  UNION ALL SELECT jira_ticket_key, 'single_nat_gateway', CASE WHEN prod THEN 'false' ELSE 'true' END
+    FROM r WHERE request_type = 'eks-cluster'
+  UNION ALL SELECT jira_ticket_key, 'max_allocated_storage',
+    CAST(coalesce(CASE WHEN {_STORAGE} = floor({_STORAGE}) THEN CAST({_STORAGE} AS BIGINT) END, 100) * 2 AS VARCHAR)
+    FROM r WHERE request_type = 'rds-database'
+  UNION ALL SELECT jira_ticket_key, 'insights_retention_days', CASE WHEN prod THEN '731' ELSE '7' END
+    FROM r WHERE request_type = 'rds-database' AND coalesce({get('existing_vpc_id')}, '') <> ''
+  UNION ALL SELECT jira_ticket_key, 'skip_final_snapshot', CASE WHEN prod THEN 'false' ELSE 'true' END
+    FROM r WHERE request_type = 'documentdb-database'
+  UNION ALL SELECT jira_ticket_key, 'auto_accept_peering',
+    CASE WHEN coalesce(account_id = {get('central_monitoring_account_id')}, false) THEN 'true' ELSE 'false' END
+    FROM r WHERE request_type = 'sre-onboarding'
+  UNION ALL SELECT jira_ticket_key, 'dashboard_org',
+    CASE WHEN coalesce({get('grafana_org_name')}, '') <> '' THEN {get('grafana_org_name')} ELSE coalesce(team_name, '') END
+    FROM r WHERE request_type = 'sre-onboarding'
+)
+SELECT * FROM s
+"""
+
+
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable (key, value) rows of each request's payload."""
     return M.flatten_payloads(_requests(spark, data_dir))
