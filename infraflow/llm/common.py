@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,28 @@ def texts_of(batch: pa.RecordBatch, column: int = 1) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def per_batch(fn, schema: str | pa.Schema):
-    """Turn a function from record batch to column lists into one for ``mapInArrow``."""
+def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """Tables that hold whole groups, from batches sorted by their first ``n_keys`` columns.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(fn(batch), schema.types)],
-                                                 schema=schema)
-
-    return run
+    Rows of the last group of a batch wait for the next one, which may continue it.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(n_keys)]
+        other = np.flatnonzero(np.any([k != k[-1] for k in keys], axis=0))
+        ends_before = held and any(held[-1].column(i)[-1].as_py() != k[-1] for i, k in enumerate(keys))
+        cut = int(other[-1]) + 1 if len(other) else 0
+        if cut or ends_before:
+            yield pa.Table.from_batches([*held, *([batch.slice(0, cut)] if cut else [])])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def group_starts(keys: list[np.ndarray]) -> np.ndarray:
+    """Where each group of equal keys starts, with the row count at the end."""
+    change = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.concatenate([[0], np.flatnonzero(change) + 1, [len(keys[0])]])

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infraflow.llm.common import table, texts_of, written
+from infraflow.llm.common import group_starts, table, texts_of, whole_groups, written
 from infraflow.llm.graph import components
 
 SEED = 42
@@ -101,14 +101,13 @@ def links_between(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     masks = open_bit_masks(max_bits)
     keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("bit", "open")
-    keyed = (prints.select("fingerprint", keys).repartition("bit", "open").sortWithinPartitions("bit", "open"))
+    keyed = (prints.select(keys, "fingerprint").repartition("bit", "open").sortWithinPartitions("bit", "open"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(bit, key, own):
             """Links in whole groups; rows come sorted by (bit, key)."""
-            edge = np.flatnonzero((bit[1:] != bit[:-1]) | (key[1:] != key[:-1])) + 1
-            starts = np.append(0, edge)
-            sizes = np.diff(np.append(starts, len(own)))
+            starts = group_starts([bit, key])
+            sizes = np.diff(starts)
             group = np.repeat(np.arange(len(sizes)), sizes)
             small = sizes[group] <= SMALL_GROUP
             left, right = [], []
@@ -125,25 +124,9 @@ def links_between(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             a, b = (np.concatenate([empty, *x]).view(np.int64) for x in (left, right))
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-        held: list[tuple] = []  # rows of the group that may go on in the next batch
-        for batch in batches:
-            own, bit, key = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            own = own.astype(np.int64).view(np.uint64)
-            if not len(own):
-                continue
-            if held and (held[-1][0][-1] != bit[-1] or held[-1][1][-1] != key[-1]):
-                bit, key, own = (np.concatenate(x) for x in zip(*held, (bit, key, own)))
-                held = []
-            elif held:
-                held.append((bit, key, own))
-                continue
-            last = int(np.flatnonzero((bit != bit[-1]) | (key != key[-1]))[-1]) + 1 if (
-                bit[0] != bit[-1] or key[0] != key[-1]) else 0
-            if last:
-                yield links(bit[:last], key[:last], own[:last])
-            held = [(bit[last:], key[last:], own[last:])]
-        if held:
-            yield links(*(np.concatenate(x) for x in zip(*held)))
+        for groups in whole_groups(batches, 2):
+            bit, key, own = (c.to_numpy() for c in groups.columns)
+            yield links(bit, key, own.astype(np.int64).view(np.uint64))
 
     return keyed.mapInArrow(run, "a long, b long").distinct()
 
