@@ -255,7 +255,7 @@ class Scorer:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          rows_per_class: int = 1000, longest_text: int = 6_000) -> ToxicityModel:
+          rows_per_class: int = 1500, longest_text: int = 6_000) -> ToxicityModel:
     """Fit on about ``rows_per_class`` toxic and as many other documents, of at most ``longest_text`` characters.
 
     The two bounds hold for training alone; rows without id, text or label are left out.
