@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from infraflow.llm.common import table, texts_of, written
 
-CACHED_WORDS = 600_000
+#: Limits of the two word caches of a worker process, about 200 MB each.
+CACHED_PARTS, CACHED_STEMS = 800_000, 1_000_000
 
 
 class WordEncoder:
@@ -50,17 +52,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.parts)
-        if len(self.parts) + len(new) > CACHED_WORDS:
-            self.parts, self.stems = {}, {}
-            new = set().union(*split)
-        pieces = {part: self._split(part) for part in new}
-        unknown = list({x for pair in pieces.values() for x in pair}.difference(self.stems))
+        known = self.parts
+        found = [list(map(known.get, s)) for s in split]
+        new = {part for s, ids in zip(split, found) if None in ids for part, own in zip(s, ids) if own is None}
+        if new:
+            if len(known) + len(new) > CACHED_PARTS:
+                self.parts = {}
+            self._learn(new)
+            found = [[self.parts[p] if own is None else own for p, own in zip(s, ids)] if None in ids else ids
+                     for s, ids in zip(split, found)]
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, new: set[str]) -> None:
+        if len(self.stems) > CACHED_STEMS:
+            self.stems = {}
+        pieces = [(part, *self._split(part)) for part in new]
+        unknown = list({stem for _, *both in pieces for stem in both if stem not in self.stems})
         for stem, got in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.stems[stem] = np.array(got.ids, "<u4").tobytes()
-        for part, (stem, end) in pieces.items():
+            ids = got.ids
+            self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
+        for part, stem, end in pieces:
             self.parts[part] = self.stems[stem] + self.stems[end]
-        return [b"".join(map(self.parts.__getitem__, s)) for s in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
