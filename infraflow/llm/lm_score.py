@@ -71,6 +71,23 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
+    """The most frequent words: as many whole steps of frequency as hold at most ``limit`` words together.
+
+    There are 64 steps to each factor of e, so the driver sees a short histogram and
+    then at most ``limit`` words, however many tasks there are.
+    """
+    short = counts.where(F.length("word") <= KNOWN_BYTES)
+    step = F.floor(F.log("n") * 64)
+    total, lowest = 0, None
+    for level, n in sorted(map(tuple, short.groupBy(step.alias("step")).count().collect()), reverse=True):
+        total += n
+        if total > limit:
+            break
+        lowest = level
+    return short.where(step >= lowest) if lowest is not None else short.where(F.lit(False))
+
+
 @dataclass
 class LanguageModel:
     """Word statistics and network weights; arrays over codes are built from them."""
@@ -230,7 +247,7 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     texts the network is fitted on.
     """
     n_docs, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
-    top = (counts.where(F.length("word") <= KNOWN_BYTES).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS - 1).collect())
+    top = sorted(frequent_words(counts, KNOWN_WORDS - 1).collect(), key=lambda r: (-r["n"], r["word"]))
     words = [bytes(r["word"]) for r in top]
     own = np.array([n_docs, *(r["n"] for r in top)], np.float64)
     # Both parts of the tail: all words by ending, less the frequent words that have a class of their own.
