@@ -157,8 +157,11 @@ def summed(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(at, column, size) for column in values.T], axis=1).astype(np.float32)
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 5, batch: int = 64, seed: int = 5) -> ToxicityModel:
-    """Train on labelled texts: each round takes every text's most toxic window so far, then learns from those."""
+def fit(texts: list[str], labels: np.ndarray, picks: int = 12_000, batch: int = 64, seed: int = 5) -> ToxicityModel:
+    """Train on labelled texts: each round takes every text's most toxic window so far, then learns from those.
+
+    There are five to thirty rounds, more the fewer texts there are, for about ``picks`` windows in all.
+    """
     model = new_model(seed)
     vocabulary = Vocabulary()
     cuts = [cut(vocabulary.numbers(t.lower().split())) for t in texts]
@@ -176,7 +179,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 5, batch: int = 64,
     w = model.weights
     adam = Adam(w, 0.01)
     rng = np.random.default_rng(seed)
-    for _ in range(rounds):
+    for _ in range(int(np.clip(picks / len(texts), 5, 30))):
         logits = model.window_logits(rows, np.append(model.inputs(words), np.zeros((1, INPUTS), np.float32), axis=0))
         order = np.lexsort((-logits, doc))
         best = order[np.append(True, np.diff(doc[order]) > 0)]
