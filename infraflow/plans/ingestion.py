@@ -6,7 +6,6 @@ so rerunning the same input replaces its own output.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from infraflow.session import batch_id, configure, output_dir, shared_dir
 from infraflow.sources import webhooks as wh
 from infraflow.sources.tables import write_snapshot
 from infraflow.streaming.feeds import read_log_stream
-from infraflow.streaming.runner import run_to_sink
+from infraflow.streaming.runner import run_name, run_to_sink
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(existing, "issue_key", "left_anti")
              .withWatermark("ts", "3650 days")
              .dropDuplicates(["issue_key"]))
-    sink = run_to_sink(fresh, f"webhook_stream-{uuid.uuid4().hex[:12]}", spark)
+    sink = run_to_sink(fresh, run_name("webhook_stream", data_dir), spark)
     return spark.read.parquet(sink).select("seq", "issue_key", "ts")
 
 
@@ -111,5 +110,5 @@ def created_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.nullif(F.get_json_object("form", "$.requester_email"), F.lit("")),
                                F.col("caller_email"), F.lit("")).alias("requester_email"),
                     F.lit("request_created").alias("message_type")))
-    sink = run_to_sink(msgs, f"created_feed-{uuid.uuid4().hex[:12]}", spark)
+    sink = run_to_sink(msgs, run_name("created_feed", data_dir), spark)
     return spark.read.parquet(sink)

@@ -63,9 +63,10 @@ def shared_dir(spark: SparkSession) -> str:
     if path and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     if not path:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="infraflow-")
         sc.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
         return path
     if path.startswith("file:"):
         path = path[len("file:"):]
@@ -83,20 +84,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def batch_id(df) -> str:
-    """A stable name for one input batch: a rerun on the same input gets the same id.
-
-    File-backed inputs are named by a hash of their file listing, which costs
-    no scan; other inputs fall back to their seq range and row count.
-    """
-    import hashlib
-
+    """A name for one input batch made from its rows: equal rows give the same id, however they are stored."""
     from pyspark.sql import functions as F
 
-    files = sorted(df.inputFiles())
-    if files:
-        return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()[:20]
-    row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).first()
-    return f"{row['lo']}-{row['hi']}-{row['n']}"
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    count, total = df.agg(F.count("*"), F.coalesce(F.sum(row_hash), F.lit(0))).first()
+    return f"{count}-{int(total) % (1 << 64):016x}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

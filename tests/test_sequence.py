@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from infraflow.functions.sequence import global_rank, ordered_neighbors, rank_within
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def _data(spark):
