@@ -141,6 +141,12 @@ def text_of(v: Column) -> Column:
     return F.when(~is_null_value(v), F.try_variant_get(v, "$", "string"))
 
 
+def plain_text_of(v: Column) -> Column:
+    """As ``text_of``, with numbers written with an exponent in plain decimal form: ``1e3`` is ``1000``."""
+    exact = F.try_variant_get(v, "$", "decimal(38,9)").cast("string")
+    return F.when(vtype(v) == "DOUBLE", F.coalesce(F.regexp_replace(exact, "[.]?0+$", ""), text_of(v))).otherwise(text_of(v))
+
+
 def _truthy_sql(v: str) -> str:
     j = f"to_json({v})"
     falsy = ", ".join(_lit(x) for x in _FALSY_JSON)

@@ -22,7 +22,7 @@ def test_portal_forms_are_requests_or_rejects(spark, sf_medium):
     assert len(req) + len(rej) == forms.count()
     assert {r.seq for r in req}.isdisjoint({r.seq for r in rej})
     keys = sorted(int(r.jira_ticket_key.split("-")[1]) for r in req)
-    assert len(set(keys)) == len(keys)
+    assert keys == list(range(keys[0], keys[0] + len(keys)))  # rejected forms use no number
     assert all(r.status == ("plan_running" if r.pr_url else "pending") for r in req)
     assert events.count() == len(req)
     n_unknown = sum(1 for f in pq.read_table(f"{sf_medium}/request_forms.parquet").to_pylist()
@@ -56,3 +56,15 @@ def test_webhook_ingest_inserts_each_key_once(spark, sf_medium):
     assert len(keys) == len(set(keys))
     existing = {r["jira_ticket_key"] for r in pq.read_table(f"{sf_medium}/infra_requests.parquet").to_pylist()}
     assert not set(keys) & existing
+
+
+def test_rejected_issue_can_be_corrected(spark, sf_small):
+    """The first valid arrival gets the key; made-up issues, the first one without its network's name."""
+    good = json.dumps({"request_type": "vpc", "github_group": "g", "vpc_name": "net-one", "requester_email": "a@example.com"})
+    rows = [(1, 1, "OPS-900001", json.dumps({"request_type": "nonsense"})), (2, 2, "OPS-900001", good), (3, 3, "OPS-900001", good)]
+    mapped = spark.createDataFrame(rows, "seq long, ts long, issue_key string, payload string").withColumn(
+        "ts", F.timestamp_seconds("ts"))
+    requests, _, rejects = ingest.ingest_webhook_forms(mapped, raw(spark, sf_small, "infra_requests"),
+                                                       raw(spark, sf_small, "team_accounts"))
+    assert [r.seq for r in requests.collect()] == [2]
+    assert {(r.seq, r.reason) for r in rejects.collect()} == {(1, "unknown_type"), (3, "duplicate")}

@@ -53,3 +53,9 @@ def test_or_chain_skips_falsy(spark):
     p = P.parse_object(F.col("doc"))
     got = [tuple(r) for r in df.select(P.text_or(p, ["a", "b", "c"], "d"), P.int_or(p, ["a", "b"], 3)).collect()]
     assert got == [("x", 3), ("d", 3), ("5", 5)]
+
+
+def test_exponents_become_plain_decimals(spark):
+    rows = [("1e3", "1000"), ("1.5e10", "15000000000"), ("-0.25e1", "-2.5"), ("4.0", "4"), ('"1e3"', "1e3"), ("100", "100")]
+    got = spark.createDataFrame(rows, "j string, want string").selectExpr("parse_json(j) AS v", "want")
+    assert all(r.got == r.want for r in got.select("want", P.plain_text_of(P.ref("v")).alias("got")).collect())
