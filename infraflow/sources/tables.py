@@ -66,6 +66,8 @@ SCHEMAS: dict[str, str] = {
         "seq BIGINT, ts TIMESTAMP, change_id STRING, repo STRING, branch STRING, path STRING, content STRING"
     ),
     "plan_results": "seq BIGINT, ts TIMESTAMP, change_id STRING, directory STRING, exit_code INT",
+    "retry_attempts": "seq BIGINT, ts TIMESTAMP, jira_ticket_key STRING, pr_url STRING, file_paths ARRAY<STRING>, error STRING",
+    "user_changes": "seq BIGINT, ts TIMESTAMP, actor_id BIGINT, user_id BIGINT, role STRING, is_active BOOLEAN",
     # Generic tables used as metric, object and vector inputs.
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
     "orders": (
