@@ -1,17 +1,18 @@
-"""Retry and user-change folds on inputs built from the tables, against sequential Python models."""
+"""Retry and user-change folds on their logs, against sequential Python models."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-from _checks.infraflow import derived
+from infraflow.plans import changes as changes_job
+from infraflow.plans.common import raw
 from infraflow.functions.catalog import REQUEST_TYPES
 from infraflow.operators import lifecycle
 
 
 def test_retries_sequential_model(spark, sf_medium):
     reqs = {r["jira_ticket_key"]: r for r in pq.read_table(f"{sf_medium}/infra_requests.parquet").to_pylist()}
-    attempts = sorted(derived.retry_attempts(spark, sf_medium).collect(), key=lambda a: (a.ts, a.seq))
+    attempts = sorted(raw(spark, sf_medium, "retry_attempts").collect(), key=lambda a: (a.ts, a.seq))
     has_pr = {k: bool(r["pr_url"]) for k, r in reqs.items()}
     exp = {}
     for a in attempts:
@@ -27,7 +28,7 @@ def test_retries_sequential_model(spark, sf_medium):
             has_pr[a.jira_ticket_key] = True
         else:
             exp[a.seq] = "retry_failed"
-    got = {r.seq: r.outcome for r in derived.retry_pull_requests(spark, sf_medium).collect()}
+    got = {r.seq: r.outcome for r in changes_job.retry_pull_requests(spark, sf_medium).collect()}
     assert got == exp
     assert {"pr_created", "retry_failed", "has_pr"} <= set(exp.values())
 
@@ -56,11 +57,12 @@ def test_user_changes_model(spark, sf_medium):
     users = {u["id"]: u for u in pq.read_table(f"{sf_medium}/users.parquet").to_pylist()}
     start_roles = {i: (u["role"] or "").strip().lower() for i, u in users.items()}
     state = {i: {"role": (u["role"] or "viewer").strip().lower(), "is_active": u["is_active"]} for i, u in users.items()}
-    changes = sorted(derived.user_changes(spark, sf_medium).collect(), key=lambda c: (c.ts, c.seq))
+    changes = sorted(raw(spark, sf_medium, "user_changes").collect(), key=lambda c: (c.ts, c.seq))
     for c in changes:
-        if start_roles.get(c.actor_id) != "admin" or c.role not in ("admin", "viewer") or c.user_id not in users \
+        if start_roles.get(c.actor_id) != "admin" or c.role not in (None, "admin", "viewer") or c.user_id not in users \
                 or c.user_id == c.actor_id:
             continue
-        state[c.user_id] = {"role": c.role, "is_active": c.is_active}
-    got = {r.id: {"role": r.role, "is_active": r.is_active} for r in derived.apply_user_changes(spark, sf_medium).collect()}
+        given = {"role": c.role, "is_active": c.is_active}
+        state[c.user_id] |= {k: v for k, v in given.items() if v is not None}
+    got = {r.id: {"role": r.role, "is_active": r.is_active} for r in changes_job.apply_user_changes(spark, sf_medium).collect()}
     assert got == state
