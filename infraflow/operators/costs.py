@@ -144,7 +144,7 @@ def cost_lines(requests: DataFrame, prices=None) -> DataFrame:
 
     rds_storage = _m(amount) * _m(RDS_STORAGE_PER_GB)
     lambda_units = F.greatest(F.lit(1), F.floor(amount / 128.0 * LAMBDA_PER_128MB + 0.5))
-    msk_unit = u + _m(amount) * _m(MSK_STORAGE_PER_GB)
+    msk_storage = _m(amount) * _m(MSK_STORAGE_PER_GB) * qty
     per_type: dict[str, tuple[list[Column], Column]] = {
         "eks-cluster": ([item("control_plane", F.lit(CONTROL_PLANE)), item("nodes", u * qty),
                          item("nat_gateway", F.lit(NAT_GATEWAY), flag)],
@@ -152,8 +152,8 @@ def cost_lines(requests: DataFrame, prices=None) -> DataFrame:
         "rds-database": ([item("instance", u), item("standby", u, flag), item("storage", F.round(rds_storage, 0))],
                          u * F.when(flag, 2).otherwise(1) + rds_storage),
         "lambda": ([item("invocations", lambda_units)], _m(lambda_units)),
-        "ecs-service": ([item("load_balancer", F.lit(ECS_BASE)), item("tasks", u * qty)], _m(ECS_BASE) + u * qty),
-        "msk": ([item("brokers", msk_unit * qty)], msk_unit * qty),
+        "ecs-service": ([item("tasks", u * qty), item("load_balancer", F.lit(ECS_BASE))], u * qty + _m(ECS_BASE)),
+        "msk": ([item("brokers", u * qty), item("storage", F.round(msk_storage, 0))], u * qty + msk_storage),
     }
     for rtype in ("redis", "documentdb-database"):
         per_type[rtype] = ([item("nodes", u * qty)], u * qty)

@@ -33,6 +33,7 @@ def test_cost_rules(spark):
     assert lines[2].monthly_total == Decimal("583.000")
     assert lines[3].monthly_total == Decimal("5.000")
     assert lines[4].monthly_total == Decimal("375.000")
+    assert [(i.item, i.amount) for i in lines[4].items] == [("brokers", Decimal("345.000")), ("storage", Decimal("30.000"))]
     assert lines[5].monthly_total == Decimal("165.000")
     assert lines[6].monthly_total == Decimal("1.000") and len(lines[6].items) == 2
     assert lines[7].monthly_total == Decimal("0.000") and len(lines[7].items) == 1
