@@ -24,7 +24,7 @@ from infraflow.session import shared_dir
 _LOW_BITS = 33
 
 
-def global_rank(df: DataFrame, order: list[str], name: str = "rank0", partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[str | Column], name: str = "rank0", partitions: int | None = None) -> DataFrame:
     """Add a 0-based dense rank of each row in ``order`` (which must be a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

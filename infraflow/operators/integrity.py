@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +27,29 @@ def _too_long(limits: dict[str, int]) -> Column:
         if len(limits) > 1 else F.coalesce(F.length(next(iter(limits))) > next(iter(limits.values())), F.lit(False))
 
 
+def _repeated(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand on more than one row."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").select(key)
+
+
+def _rows(ids: DataFrame, table: str, reason: str) -> DataFrame:
+    return ids.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(reason).alias("reason"))
+
+
 def check_integrity(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct (table_name, row_id, reason) findings over requests and events."""
-    id_counts = requests.groupBy("id").agg(F.count("*").alias("_n_id"))
-    key_counts = requests.groupBy("jira_ticket_key").agg(F.count("*").alias("_n_key"))
-    r = (requests.join(id_counts, "id", "left")
-         .join(key_counts, requests["jira_ticket_key"].eqNullSafe(key_counts["jira_ticket_key"]), "left")
-         .drop(key_counts["jira_ticket_key"]))
-    req = _findings(r, "infra_requests", [
-        ("duplicate_id", F.col("_n_id") > 1),
-        ("duplicate_ticket", F.col("jira_ticket_key").isNotNull() & (F.col("_n_key") > 1)),
-        ("null_required", F.col("jira_ticket_key").isNull() | F.col("request_type").isNull()
-         | F.col("status").isNull()),
-        ("too_long", _too_long(REQUEST_LIMITS)),
-    ])
-    ev_counts = events.groupBy("id").agg(F.count("*").alias("_n_id"))
-    known = requests.select(F.col("id").alias("_req")).distinct()
-    e = events.join(ev_counts, "id", "left").join(known, events["request_id"] == known["_req"], "left")
-    ev = _findings(e, "request_events", [
-        ("duplicate_id", F.col("_n_id") > 1),
-        ("orphan", F.col("_req").isNull()),
-        ("null_required", F.col("request_id").isNull() | F.col("event_type").isNull()),
-        ("too_long", _too_long(EVENT_LIMITS)),
-    ])
-    return req.unionByName(ev).distinct()
+    key = "jira_ticket_key"
+    checks = [
+        _findings(requests, "infra_requests", [
+            ("null_required", F.col(key).isNull() | F.col("request_type").isNull() | F.col("status").isNull()),
+            ("too_long", _too_long(REQUEST_LIMITS))]),
+        _rows(_repeated(requests, "id"), "infra_requests", "duplicate_id"),
+        _rows(requests.join(_repeated(requests, key), key, "left_semi"), "infra_requests", "duplicate_ticket"),
+        _findings(events, "request_events", [
+            ("null_required", F.col("request_id").isNull() | F.col("event_type").isNull()),
+            ("too_long", _too_long(EVENT_LIMITS))]),
+        _rows(_repeated(events, "id"), "request_events", "duplicate_id"),
+        _rows(events.join(requests.select(F.col("id").alias("request_id")), "request_id", "left_anti"),
+              "request_events", "orphan"),
+    ]
+    return reduce(DataFrame.unionByName, checks).distinct()

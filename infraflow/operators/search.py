@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from infraflow.functions.sequence import rank_within
+from infraflow.functions.sequence import global_rank, rank_within
 from infraflow.functions.text import contains_like, contains_plain
 from infraflow.sources.tables import norm_enum
 
@@ -78,12 +78,19 @@ def lookup_accounts(teams: DataFrame, accounts: DataFrame, active_only: bool = T
           ["account_id", "github_group", "github_repo", "environment", "oidc_role_arn"]])
 
 
+# Pages that end within so many rows are cut from a top-N; later ones from a distributed numbering of all rows.
+SHALLOW_ROWS = 10_000
+
+
 def paginate(df: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
     """One page, newest first, with the 1-based position in the full order."""
     if not 1 <= limit <= 200:
         raise ValueError("limit must be between 1 and 200")
     if offset < 0:
         raise ValueError("offset must be 0 or more")
+    if offset + limit > SHALLOW_ROWS:
+        place = global_rank(df, newest_first(), "position").withColumn("position", F.col("position") + 1)
+        return place.where(F.col("position").between(offset + 1, offset + limit))
     # Distributed top-(offset+limit): each task keeps at most that many rows.
     head = df.orderBy(*newest_first()).limit(offset + limit)
     ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("bigint"))
@@ -179,8 +186,10 @@ def request_timelines(requests: DataFrame, events: DataFrame, keys: DataFrame) -
         "jira_ticket_key", F.lit("not_found").alias("outcome"), F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("bigint").alias("event_id"), F.lit(None).cast("string").alias("event_type"),
         F.lit(None).cast("timestamp").alias("created_at"))
-    ev = distinct_events(events.select("id", "request_id", "event_type", "created_at"))
-    found = known.where(F.col("request_id").isNotNull()).join(ev, "request_id", "inner")
+    named = known.where(F.col("request_id").isNotNull())
+    ev = distinct_events(events.select("id", "request_id", "event_type", "created_at")
+                         .join(named.select("request_id"), "request_id", "left_semi"))
+    found = named.join(ev, "request_id", "inner")
     found = rank_within(found, "jira_ticket_key", newest_first(), "position")
     found = found.select("jira_ticket_key", F.lit("found").alias("outcome"), "position",
                          F.col("id").alias("event_id"), "event_type", "created_at")

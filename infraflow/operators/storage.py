@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 FORMATS = ("parquet", "orc", "avro")
 CODECS = ("snappy", "gzip", "zstd", "lz4")
@@ -27,6 +28,10 @@ def write_lake_table(df: DataFrame, path: str, file_format: str = "parquet", com
     if compression not in CODECS:
         raise ValueError(f"compression must be one of {CODECS}")
     codec = "zlib" if (file_format == "orc" and compression == "gzip") else compression
+    if partition_columns:
+        # Few tasks write each folder; the hash of the row lets a large folder span several tasks.
+        plain = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
+        df = df.repartitionByRange(*partition_columns, F.xxhash64(*plain))
     writer = df.write.mode("overwrite").format(file_format).option("compression", codec)
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)

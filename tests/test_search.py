@@ -30,6 +30,14 @@ def test_paginate_positions(spark):
     assert [(r.position, r.id) for r in page] == [(4, 4), (5, 1)]
 
 
+def test_deep_pages_follow_the_same_order(spark, monkeypatch):
+    req = _requests(spark, 7)
+    near = [search.paginate(req, limit=2, offset=o).collect() for o in (0, 3, 6)]
+    monkeypatch.setattr(search, "SHALLOW_ROWS", 0)
+    far = [search.paginate(req, limit=2, offset=o).collect() for o in (0, 3, 6)]
+    assert [sorted((r.position, r.id) for r in p) for p in far] == [[(r.position, r.id) for r in p] for p in near]
+
+
 def test_activity_feed_widens_past_copies_and_orphans(spark):
     req = _requests(spark, 2)
     # Made-up events: the newest ones are delivered four times or point at no request.
