@@ -1,12 +1,11 @@
 """Ingestion jobs: validate forms, ingest portal forms and tracker webhooks, and the webhook stream.
 
-Outputs are written under a batch id derived from the input with overwrite,
-so rerunning the same input replaces its own output.
+Outputs are written under a batch id derived from the input.  Numbering and
+uniqueness also see what earlier batches stored; a stored batch is not stored again.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,12 @@ from infraflow.operators import ingest
 from infraflow.operators.validation import validate_forms
 from infraflow.plans.common import raw
 from infraflow.plans.intake import FIXTURE_SECRET
-from infraflow.session import batch_id, configure, output_dir, shared_dir
+from infraflow.session import batch_id, configure, output_dir, run_name, shared_dir
 from infraflow.sources import webhooks as wh
+from infraflow.sources.batches import append_requests, with_other_batches
 from infraflow.sources.tables import write_snapshot
 from infraflow.streaming.feeds import read_log_stream
-from infraflow.streaming.runner import run_name, run_to_sink
+from infraflow.streaming.runner import run_to_sink
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +34,16 @@ def provisional_key():
     return F.concat(F.lit("FORM-"), F.col("seq").cast("string"))
 
 
-def _write_all(spark: SparkSession, channel: str, batch: str, requests: DataFrame, events: DataFrame,
-               rejects: DataFrame) -> DataFrame:
-    req_path = output_dir(spark, f"infra_requests_appended/{channel}/batch={batch}")
-    write_snapshot(requests, req_path)
-    written = spark.read.parquet(req_path)
-    write_snapshot(ingest.first_events(written), output_dir(spark, f"request_events_appended/{channel}/batch={batch}"))
-    write_snapshot(rejects, output_dir(spark, f"{channel}_rejects/batch={batch}"))
-    del events
-    return written
-
-
 def ingest_portal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portal forms into numbered requests with first events; rejects written beside them."""
     forms = raw(spark, data_dir, "request_forms")
-    requests, events, rejects = ingest.ingest_portal(forms, raw(spark, data_dir, "infra_requests"),
-                                                     raw(spark, data_dir, "team_accounts"))
-    return _write_all(spark, "portal", batch_id(forms), requests, events, rejects)
+
+    def plan(existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        requests, _, rejects = ingest.ingest_portal(forms, existing, raw(spark, data_dir, "team_accounts"))
+        return requests, rejects
+
+    return append_requests(raw(spark, data_dir, "infra_requests"), data_dir, "portal", batch_id(forms), plan,
+                           ingest.first_events)
 
 
 def _mapped_webhooks(raw_hooks: DataFrame) -> DataFrame:
@@ -65,12 +58,19 @@ def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verified tracker issues into requests, first events, pending accounts and rejects."""
     hooks = raw(spark, data_dir, "issue_webhooks")
     accounts = raw(spark, data_dir, "team_accounts")
-    mapped = _mapped_webhooks(hooks)
-    requests, events, rejects = ingest.ingest_webhook_forms(mapped, raw(spark, data_dir, "infra_requests"), accounts)
     batch = batch_id(hooks)
-    registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped), accounts, channel="webhook")
-    write_snapshot(registered, output_dir(spark, f"account_registrations/webhook/batch={batch}"))
-    return _write_all(spark, "webhook", batch, requests, events, rejects)
+
+    def plan(existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        mapped = _mapped_webhooks(hooks)
+        root = output_dir(spark, run_name("account_registrations/webhook", data_dir))
+        registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped),
+                                                with_other_batches(accounts, root, batch), channel="webhook")
+        write_snapshot(registered, f"{root}/batch={batch}")
+        requests, _, rejects = ingest.ingest_webhook_forms(mapped, existing, accounts)
+        return requests, rejects
+
+    return append_requests(raw(spark, data_dir, "infra_requests"), data_dir, "webhook", batch, plan,
+                           ingest.first_events)
 
 
 def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -83,6 +84,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name)
 
 
+def run_name(name: str, data_dir: str) -> str:
+    """The name of what a job keeps for one folder of tables; calls with the same folder share it."""
+    return f"{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def batch_id(df) -> str:
     """A name for one input batch made from its rows: equal rows give the same id, however they are stored."""
     from pyspark.sql import functions as F
