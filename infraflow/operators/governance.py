@@ -91,3 +91,21 @@ def reachability(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         if hops % checkpoint_every == 0:
             reached = reached.checkpoint()
     return reached
+
+
+def ownership_findings(requests: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Deployed requests whose requester or team cannot answer for them, one row per finding."""
+    people = users.groupBy(F.col("email").alias("_email")).agg(F.max(F.coalesce("is_active", F.lit(True))).alias("_enabled"))
+    teams = accounts.groupBy(F.col("team_name").alias("_team")).agg(
+        F.max(F.coalesce(norm_enum("status") == "active", F.lit(False))).alias("_active"))
+    r = (requests.where(norm_enum("status") == "deployed")
+         .join(people, F.col("requester_email") == F.col("_email"), "left")
+         .join(teams, F.col("team_name") == F.col("_team"), "left"))
+    requester = (F.when(F.coalesce("requester_email", F.lit("")) == "", "no_requester")
+                 .when(F.col("_enabled").isNull(), "unknown_requester").when(~F.col("_enabled"), "disabled_requester"))
+    team = (F.when(F.coalesce("team_name", F.lit("")) == "", "no_team")
+            .when(F.col("_active").isNull(), "unregistered_team").when(~F.col("_active"), "inactive_account"))
+    found = F.array(F.struct(requester.alias("finding"), F.col("requester_email").alias("owner")),
+                    F.struct(team.alias("finding"), F.col("team_name").alias("owner")))
+    return (r.select("id", "jira_ticket_key", F.explode(found).alias("f")).where("f.finding is not null")
+            .select("id", "f.finding", "jira_ticket_key", "f.owner"))

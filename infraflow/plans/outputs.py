@@ -13,7 +13,7 @@ from infraflow.operators import manifests as M
 from infraflow.operators import repo
 from infraflow.plans.common import raw
 from infraflow.plans.sqltext import PAYLOAD, get, string_list
-from infraflow.session import output_dir
+from infraflow.session import output_dir, run_name
 from infraflow.sources.tables import write_snapshot
 
 
@@ -247,3 +247,50 @@ def ci_merge_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "merge_gate")
     write_snapshot(gate, path)
     return spark.read.parquet(path)
+
+
+def request_pr_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each request's pull request, with its sorted file list."""
+    return M.pull_request_summaries(_requests(spark, data_dir))
+
+
+REQUEST_PR_SUMMARIES_SQL = """
+WITH r AS (
+  SELECT *, coalesce(list_sort(list_distinct(list_filter(file_paths, lambda x: x IS NOT NULL))), []) AS files FROM infra_requests
+)
+SELECT id, concat('## Infrastructure request', chr(10), chr(10), '| Field | Value |', chr(10), '|---|---|', chr(10),
+  '| **Ticket** | ', jira_ticket_key, ' |', chr(10), '| **Type** | `', request_type, '` |', chr(10),
+  '| **Environment** | `', environment, '` |', chr(10), '| **Team** | `', team_name, '` |', chr(10),
+  '| **Resource** | `', resource_name, '` |', chr(10), '| **Requester** | ', requester_email, ' |', chr(10),
+  '| **Account** | `', account_id, '` |', chr(10), chr(10), '### Files',
+  CASE WHEN len(files) > 0 THEN chr(10) || chr(10) || array_to_string(list_transform(files, lambda f: '- `' || f || '`'), chr(10)) END
+  ) AS body, len(files)::INT AS file_count
+FROM r
+"""
+
+
+def shared_config_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings that requests share in each repository; writes the content of every shared file."""
+    path = output_dir(spark, run_name("shared_settings", data_dir))
+    write_snapshot(M.shared_settings(_requests(spark, data_dir)), path)
+    settings = spark.read.parquet(path)
+    write_snapshot(M.settings_files(settings), output_dir(spark, run_name("shared_files", data_dir)))
+    return settings
+
+
+SHARED_CONFIG_FILES_SQL = """
+WITH r AS (
+  SELECT id, created_at, coalesce(github_group, '') AS github_group, coalesce(github_repo, '') AS github_repo,
+    coalesce(nullif(team_name, ''), 'default') AS team, coalesce(nullif(environment, ''), 'default') AS env,
+    coalesce(account_id, '') AS account_id
+  FROM infra_requests WHERE coalesce(request_type, '') NOT IN ('xcr-onboarding', 'argocd-onboarding')
+), s AS (
+  SELECT *, team || '/account.hcl' AS path, 'account_name' AS setting, team AS value FROM r
+  UNION ALL SELECT *, team || '/account.hcl', 'account_id', account_id FROM r
+  UNION ALL SELECT *, team || '/' || env || '/env.hcl', 'environment', env FROM r
+  UNION ALL SELECT *, team || '/' || env || '/eu-central-1/region.hcl', 'aws_region', 'eu-central-1' FROM r
+)
+SELECT github_group, github_repo, path, setting, last(value ORDER BY created_at NULLS FIRST, id) AS value,
+  last(id ORDER BY created_at NULLS FIRST, id) AS request_id, count(*) AS requests, count(DISTINCT value) AS distinct_values
+FROM s GROUP BY 1, 2, 3, 4
+"""
