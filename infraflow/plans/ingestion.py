@@ -18,8 +18,8 @@ from infraflow.session import batch_id, configure, output_dir, run_name, shared_
 from infraflow.sources import webhooks as wh
 from infraflow.sources.batches import append_requests, with_other_batches
 from infraflow.sources.tables import write_snapshot
-from infraflow.streaming.feeds import read_log_stream
-from infraflow.streaming.runner import run_to_sink
+from infraflow.streaming.feeds import created_messages, read_log_stream
+from infraflow.streaming.runner import run_batches, run_to_sink
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,61 +54,53 @@ def _mapped_webhooks(raw_hooks: DataFrame) -> DataFrame:
     return wh.webhook_forms(parsed.where(F.col("has_key"))).checkpoint(eager=True)
 
 
-def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verified tracker issues into requests, first events, pending accounts and rejects."""
-    hooks = raw(spark, data_dir, "issue_webhooks")
+def _store_issues(hooks: DataFrame, data_dir: str, channel: str, batch: str) -> DataFrame:
+    """Store one batch of tracker issues: new requests, first events, pending accounts and rejects."""
+    spark = hooks.sparkSession
     accounts = raw(spark, data_dir, "team_accounts")
-    batch = batch_id(hooks)
 
     def plan(existing: DataFrame) -> tuple[DataFrame, DataFrame]:
         mapped = _mapped_webhooks(hooks)
-        root = output_dir(spark, run_name("account_registrations/webhook", data_dir))
+        root = output_dir(spark, run_name(f"account_registrations/{channel}", data_dir))
         registered = form_ops.register_accounts(ingest.webhook_account_forms(mapped),
                                                 with_other_batches(accounts, root, batch), channel="webhook")
         write_snapshot(registered, f"{root}/batch={batch}")
         requests, _, rejects = ingest.ingest_webhook_forms(mapped, existing, accounts)
         return requests, rejects
 
-    return append_requests(raw(spark, data_dir, "infra_requests"), data_dir, "webhook", batch, plan,
-                           ingest.first_events)
+    return append_requests(raw(spark, data_dir, "infra_requests"), data_dir, channel, batch, plan, ingest.first_events)
+
+
+def ingest_issue_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified tracker issues into requests, first events, pending accounts and rejects."""
+    hooks = raw(spark, data_dir, "issue_webhooks")
+    return _store_issues(hooks, data_dir, "webhook", batch_id(hooks))
 
 
 def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The webhook log as a stream: verified, mapped and inserted once per issue key across micro-batches.
+    """The same job on the webhook log read as a stream; returns all requests stored so far.
 
-    Keys already in the request table are dropped with a stream-static anti
-    join; repeats within the stream are dropped by streaming de-duplication on
-    the key, whose state lives in the checkpoint, so a restart neither loses
-    nor re-inserts an issue.
+    Every micro-batch is stored under its number and sees the keys of those before it.
+    A run stopped halfway repeats that micro-batch, so no issue is lost or inserted twice.
+    The stream keeps its requests apart from those of ``ingest_issue_webhooks``: run one of the two.
     """
     configure(spark)
-    hooks = read_log_stream(spark, data_dir, "issue_webhooks")
-    verified = wh.verify_signatures(hooks, FIXTURE_SECRET).where("signature_ok")
-    parsed = wh.parse_webhooks(verified).where((F.col("outcome") == "process") & F.col("has_key"))
-    existing = raw(spark, data_dir, "infra_requests").select(F.col("jira_ticket_key").alias("issue_key"))
-    fresh = (parsed.select("seq", "ts", "issue_key", "body")
-             .join(existing, "issue_key", "left_anti")
-             .withWatermark("ts", "3650 days")
-             .dropDuplicates(["issue_key"]))
-    sink = run_to_sink(fresh, run_name("webhook_stream", data_dir), spark)
-    return spark.read.parquet(sink).select("seq", "issue_key", "ts")
+    channel = "webhook_stream"
+
+    def store(hooks: DataFrame, number: int) -> None:
+        _store_issues(hooks, data_dir, channel, str(number))
+
+    run_batches(read_log_stream(spark, data_dir, "issue_webhooks"), run_name(channel, data_dir), spark, store)
+    return spark.read.parquet(output_dir(spark, run_name(f"infra_requests_appended/{channel}", data_dir))).drop("batch")
 
 
 def created_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One request-created message per accepted portal form, enriched from the active registry."""
-    configure(spark)
-    forms = read_log_stream(spark, data_dir, "request_forms")
-    checked = validate_forms(forms, extra={"jira_ticket_key": provisional_key()}).where("valid")
-    accounts = raw(spark, data_dir, "team_accounts").where(F.lower(F.trim("status")) == "active").select(
-        F.col("team_name").alias("_team"), F.col("environment").alias("_acc_env"))
-    msgs = (checked.withColumn("_team_in", F.get_json_object("form", "$.team_name"))
-            .join(accounts, F.col("_team_in") == F.col("_team"), "left")
-            .select("seq", "ts", provisional_key().alias("form_key"), "request_type",
-                    F.get_json_object("form", "$.team_name").alias("team_name"),
-                    F.coalesce(F.nullif(F.get_json_object("form", "$.environment"), F.lit("")),
-                               F.col("_acc_env"), F.lit("")).alias("environment"),
-                    F.coalesce(F.nullif(F.get_json_object("form", "$.requester_email"), F.lit("")),
-                               F.col("caller_email"), F.lit("")).alias("requester_email"),
-                    F.lit("request_created").alias("message_type")))
-    sink = run_to_sink(msgs, run_name("created_feed", data_dir), spark)
-    return spark.read.parquet(sink)
+    """One request-created message per accepted portal form, under the ticket key it was stored with.
+
+    Forms not ingested yet are stored first; the feed then reads the stored requests as a stream.
+    """
+    ingest_portal_requests(spark, data_dir)
+    root = output_dir(spark, run_name("infra_requests_appended/portal", data_dir))
+    requests = spark.readStream.schema(spark.read.parquet(root).schema).parquet(root)
+    messages = created_messages(requests, raw(spark, data_dir, "team_accounts"))
+    return spark.read.parquet(run_to_sink(messages, run_name("created_feed", data_dir), spark))

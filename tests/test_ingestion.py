@@ -11,6 +11,7 @@ from infraflow.functions.catalog import REQUEST_TYPES
 from infraflow.operators import ingest
 from infraflow.plans import ingestion
 from infraflow.plans.common import raw
+from table_rows import rows_of
 
 
 def test_portal_forms_are_requests_or_rejects(spark, sf_medium):
@@ -68,3 +69,22 @@ def test_rejected_issue_can_be_corrected(spark, sf_small):
                                                        raw(spark, sf_small, "team_accounts"))
     assert [r.seq for r in requests.collect()] == [2]
     assert {(r.seq, r.reason) for r in rejects.collect()} == {(1, "unknown_type"), (3, "duplicate")}
+
+
+def test_webhook_stream_stores_what_the_batch_job_stores(spark, sf_medium):
+    stream = ingestion.ingest_webhook_stream(spark, sf_medium)
+    batch = ingestion.ingest_issue_webhooks(spark, sf_medium)
+    assert rows_of(stream.select(batch.columns)) == rows_of(batch)
+    assert batch.count() > 0
+    assert rows_of(ingestion.ingest_webhook_stream(spark, sf_medium)) == rows_of(stream)
+
+
+def test_created_messages_carry_the_stored_ticket(spark, sf_medium):
+    requests = {r.seq: r for r in ingestion.ingest_portal_requests(spark, sf_medium).collect()}
+    for _ in range(2):  # a second call adds nothing
+        messages = ingestion.created_feed(spark, sf_medium).collect()
+        assert sorted(m.seq for m in messages) == sorted(requests)
+    for m in messages:
+        r = requests[m.seq]
+        assert m.ticket_key == r.jira_ticket_key and m.requester_email == (r.requester_email or "")
+        assert m.message == f"New {r.request_type} request: {r.resource_name or ''} ({r.jira_ticket_key})"
