@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, found through a pivot-permutation index.
 
-A fixed set of reference vectors (pivots) is drawn from the table.  Every vector is
-described by its nearest pivots in order; close vectors have most of them in common.
+A fixed set of reference vectors (pivots) that lie apart is drawn from the table.  Every
+vector is described by its nearest pivots; close vectors have most of them in common.
 Each vector is filed under the pairs of pivots it is close to, so the vectors under
 one key share at least two pivots, and the cosine of every such pair is computed.
 """
@@ -16,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infraflow.llm.common import group_starts, table, whole_groups, written
+from infraflow.llm.common import group_starts, table, unit_hash, whole_groups, written
 from infraflow.llm.graph import components
 
 #: Lists longer than this are compared in blocks of this size, each pair of blocks in a group of its own.
 BLOCK = 1024
+#: Pivots have a smaller cosine than this with each other, so a large group of close vectors supplies few of them and
+#: its members agree on which are nearest.
+APART = 0.8
+#: Vectors looked at for each pivot wanted.
+CANDIDATES = 8
 
 
 def unit_rows(vectors: list, width: int | None = None) -> np.ndarray:
@@ -35,6 +40,19 @@ def unit_rows(vectors: list, width: int | None = None) -> np.ndarray:
     return out
 
 
+def vectors_apart(candidates: np.ndarray, limit: int) -> np.ndarray:
+    """The first ``limit`` unit vectors that are not close to one taken before."""
+    taken: list[int] = []
+    nearest = np.full(len(candidates), -1.0)
+    for i in range(len(candidates)):
+        if nearest[i] < APART:
+            taken.append(i)
+            if len(taken) == limit:
+                break
+            np.maximum(nearest, candidates @ candidates[i], out=nearest)
+    return candidates[taken]
+
+
 def _first_shared_pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The two smallest pivots that each row of ``a`` and ``b`` (sorted) have in common."""
     shared = (a[:, :, None] == b[:, None, :]).any(axis=2)
@@ -58,8 +76,10 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def linked_vectors(unique: DataFrame, threshold: float, n_pivots: int, near_pivots: int) -> DataFrame:
     """(node, root, links): partial link counts of each vector and links that keep connected what is."""
     spark = unique.sparkSession
-    chosen = unique.orderBy(F.xxhash64("embedding"), "node").limit(n_pivots).select("embedding").collect()
-    shared = spark.sparkContext.broadcast(unit_rows([r[0] for r in chosen]))
+    share = CANDIDATES * n_pivots / max(unique.count(), 1)
+    drawn = unique.where(unit_hash(F.col("embedding")) < share).select(F.xxhash64("embedding"), "node", "embedding").collect()
+    drawn.sort(key=lambda r: r[:2])
+    shared = spark.sparkContext.broadcast(vectors_apart(unit_rows([r[2] for r in drawn]), n_pivots))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared.value

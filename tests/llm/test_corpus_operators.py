@@ -216,6 +216,19 @@ def test_long_pivot_lists_are_split(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
 
 
+def test_links_inside_a_large_group_are_found(spark):
+    """A third of the vectors are near copies of one; their links are counted like any others."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(1500, 32))
+    x[:500] = x[0] + rng.normal(size=(500, 32)) * 0.2 * np.linalg.norm(x[0]) / 32**0.5
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(frame, n_pivots=128).collect()}
+    assert links.sum() > 200_000 and all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.99 * links.sum()
+
+
 def test_url_rules(spark):
     urls = {"http://A.Org/x?q=1": ("a.org", "/x", "org/", "allow"), "http://b.example.org/en/12": ("b.example.org", "/en/12", "example.org/en/1", "block"),
             "http://x.com/de/1#top": ("x.com", "/de/1", "com/de/", "block"), "http://notorg/": ("notorg", "/", None, None),
