@@ -6,6 +6,9 @@ weights of their own inside their class.  All other words fall into classes by t
 ending, inside which they are as likely as they are frequent in the whole corpus, so
 every word has a probability.  The state runs on from window to window up to a
 document's end.
+
+The network is mixed with counts of which word or ending follows which, taken from
+every text that is learned from, however long; so all of them shape the score.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from infraflow.llm.gru import Adam, gru_backward, gru_forward
 HEAD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 32, 32, 64
 HEAD = HEAD_CLASSES * CLASS_WORDS
 CLASSES = HEAD_CLASSES + TAIL_CLASSES
+#: Frequent words and endings, the units whose order is counted.
+ENTRIES = HEAD + TAIL_CLASSES
 #: Words whose counts every worker knows; longer words are never among them.
 KNOWN_WORDS, KNOWN_BYTES = 1 << 16, 64
 UNITS, INPUTS, STEPS = 24, 16, 32
@@ -98,6 +103,9 @@ class LanguageModel:
     total: int
     distinct: int
     weights: dict[str, np.ndarray]
+    #: log10 of the chance that an entry (column) follows another (row), and the network's share in the mixture.
+    follows: np.ndarray | None = None
+    network_share: float = 1.0
     codes: Codes = field(init=False)
 
     def __post_init__(self):
@@ -160,6 +168,15 @@ class LanguageModel:
                 gradients["states"][rows] += d @ w["word"][k].T
         return out
 
+    def mixed(self, network: np.ndarray, before: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The network's log10 probabilities of ``target`` mixed with those by the word before."""
+        if self.follows is None:
+            return network
+        counted = self.follows[self.entry[before], self.entry[target]] + self.log_tail[target]
+        a, b = network + math.log10(self.network_share), counted + math.log10(1 - self.network_share)
+        high = np.maximum(a, b)
+        return high + np.log10(1 + 10 ** (np.minimum(a, b) - high))
+
     def score(self, documents: list[np.ndarray], lanes: int = 256, steps: int = 64) -> np.ndarray:
         """log10 probability of each encoded document, without the counts of rare words.
 
@@ -188,10 +205,12 @@ class LanguageModel:
                 part = rows[k][lo:lo + n]
                 target[:len(part), k] = part
                 doc[:len(part), k] = owner[k][lo:lo + n]
-            states = self.window(np.concatenate([last[None, :busy], target[:-1]]), state[:busy])
+            before = np.concatenate([last[None, :busy], target[:-1]])
+            states = self.window(before, state[:busy])
             state, last = states[-1], target[-1]
             real = doc >= 0
-            result += np.bincount(doc[real], self.log_probability(states[real], target[real]), len(documents))
+            own = self.mixed(self.log_probability(states[real], target[real]), before[real], target[real])
+            result += np.bincount(doc[real], own, len(documents))
         return result
 
 
@@ -239,12 +258,63 @@ def fit(model: LanguageModel, documents: list[np.ndarray], lanes: int = 64, roun
             adam.step({k: (v / target.size * 10).astype(np.float32) for k, v in g.items()})
 
 
+def count_followers(docs: DataFrame, shared, text_col: str = "text") -> np.ndarray:
+    """How often each entry follows each other one in all texts; a text starts and ends with entry 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = shared.value, np.zeros(ENTRIES * ENTRIES, np.int64)
+        for batch in batches:
+            texts = texts_of(batch, 0)
+            for lo in range(0, len(texts), 512):
+                # Each text ends with code 0, which is also what stands before the next one.
+                entries = model.entry[np.concatenate([[0], *map(model.encode, texts[lo:lo + 512])]).astype(np.int32)]
+                pairs, n = np.unique(entries[:-1] * ENTRIES + entries[1:], return_counts=True)
+                seen[pairs] += n
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], names=["pair", "n"])
+
+    found = docs.select(text_col).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(ENTRIES * ENTRIES)
+    out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    return out.reshape(ENTRIES, ENTRIES)
+
+
+def mix(model: LanguageModel, followers: np.ndarray, kept_back: list[np.ndarray]) -> None:
+    """Add the counts to the model, with the share that suits texts the network has not learned from.
+
+    A pair that was seen seldom leans on how frequent the second entry is.  These texts are
+    among those counted, so each pair is taken out of the counts while its own chance is judged.
+    """
+    alone = followers.sum(axis=0) + 0.1
+    alone /= alone.sum()
+    total, kinds = followers.sum(axis=1), (followers > 0).sum(axis=1) + 1.0
+    model.follows = np.log10((followers + kinds[:, None] * alone) / (total + kinds)[:, None]).astype(np.float32)
+    model.network_share = 0.5
+    if not kept_back:
+        return
+    target = np.concatenate(kept_back)
+    before = np.append(np.int32(0), target[:-1])
+    network = np.concatenate([_network_alone(model, d) for d in kept_back])
+    a, b = model.entry[before], model.entry[target]
+    counted = (np.maximum(followers[a, b] - 1, 0) + kinds[a] * alone[b]) / (np.maximum(total[a] - 1, 0) + kinds[a])
+    odds = 10 ** (network - model.log_tail[target])
+    share = 0.5
+    for _ in range(30):
+        share = float(np.clip((share * odds / (share * odds + (1 - share) * counted)).mean(), 0.01, 0.99))
+    model.network_share = share
+
+
+def _network_alone(model: LanguageModel, codes: np.ndarray) -> np.ndarray:
+    states = model.window(np.append(np.int32(0), codes[:-1])[:, None], np.zeros((1, UNITS), np.float32))
+    return model.log_probability(states[:, 0], codes)
+
+
 def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_chars: int = 4_000_000,
-          longest_text: int = 50_000) -> LanguageModel:
-    """Word statistics of all ``docs``, and a network fitted on about ``sample_chars`` characters of them.
+          piece_chars: int = 50_000) -> LanguageModel:
+    """Words and their order counted in all ``docs``, and a network fitted on about ``sample_chars`` characters of them.
 
-    ``counts`` are the word counts of the same documents.  ``longest_text`` bounds the
-    texts the network is fitted on.
+    ``counts`` are the word counts of the same documents.  The network reads long texts
+    in pieces of ``piece_chars``, each drawn by itself.
     """
     n_docs, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
     top = sorted(frequent_words(counts, KNOWN_WORDS - 1).collect(), key=lambda r: (-r["n"], r["word"]))
@@ -268,11 +338,17 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    part = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest_text)
-    part = part.withColumn("order", unit_hash(F.col("id"), F.lit("order"))).where(
-        unit_hash(F.col("id"), F.lit("language model")) < sample_chars / max(chars, 1))
+    share = sample_chars / max(chars, 1)
+    text, last = F.col(text_col), F.floor(F.greatest(F.length(text_col) - 1, F.lit(0)) / piece_chars).cast("int")
+    drawn = F.filter(F.sequence(F.lit(0), last), lambda k: unit_hash(F.col(id_col), k, F.lit("language model")) < share)
+    pieces = F.transform(drawn, lambda k: F.struct(
+        unit_hash(F.col(id_col), k, F.lit("order")).alias("order"), F.substring(text, k * piece_chars + 1, F.lit(piece_chars)).alias("text")))
+    part = docs.where(text.isNotNull()).select(F.explode(pieces).alias("piece")).select("piece.*")
     rows = part.select("order", encode("text").alias("codes")).toPandas().sort_values("order", kind="stable")
-    fit(model, [np.asarray(c, np.int32) for c in rows["codes"]])
+    sample = [np.asarray(c, np.int32) for c in rows["codes"]]
+    back = len(sample) // 20
+    fit(model, sample[back:])
+    mix(model, count_followers(docs, shared, text_col), sample[:back])
     return model
 
 

@@ -301,6 +301,20 @@ def test_likelihood_does_not_depend_on_neighbours():
     assert together == pytest.approx([model.score([e])[0] for e in encoded], rel=1e-5)
 
 
+def test_word_order_is_learned_from_every_text(spark):
+    """Invented words whose order stands only in one long text, which the network does not get to read."""
+    rng = random.Random(3)
+    words = [f"{a}{b}" for a in "bcdfgh" for b in "aeiou"]
+    mixed = [(i, " ".join(rng.choices(words, k=50))) for i in range(40)]
+    frame = spark.createDataFrame([*mixed, (99, " ".join(words * 700))], "doc_id long, text string")
+    counts = lm_score.count_words(frame)
+    model = lm_score.train(frame, counts, sample_chars=0)
+    ahead, back = model.score([model.encode(" ".join(words)), model.encode(" ".join(words[::-1]))])
+    assert ahead > back + 10
+    follows = 10.0 ** model.follows
+    assert np.allclose(follows.sum(axis=1), 1, atol=1e-3)
+
+
 def test_digest_of_nothing(spark):
     """An empty document has the digest of no bytes."""
     frame = spark.createDataFrame([(1, None)], "doc_id long, text string")
