@@ -1,14 +1,16 @@
-"""Remove lines that repeat an earlier line, exactly or but for one word.
+"""Remove lines that repeat an earlier line, exactly or but for one word or character.
 
 Lines are compared as lower-case words.  Two lines lie within one word of each
 other (a word changed, added or left out) exactly if deleting at most one word from
 each leaves the same words, so every line emits all its one-word deletions as
 hashed keys and equal keys are joined.  Lines that share neither their first nor
-their last half with another line cannot have such a neighbour and emit nothing.
+their last half with another line cannot have such a neighbour and emit nothing.  Lines of
+very few words are compared in the same way by their characters.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,10 @@ from infraflow.llm.common import table, texts_of, written
 #: Multiplier of the hash over a line's words, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: In lines of fewer words, numbers have to agree: "page 3 of 10" does not repeat "page 4 of 10".
+NUMBERS_MAY_DIFFER = 8
+#: Lines compared by characters have at least this many; in shorter ones a character makes another word.
+LEAST_CHARS = 12
 
 _digest = xxhash.xxh3_64_intdigest
 _signed = np.int64
@@ -32,6 +38,25 @@ def _words(line: str) -> list[bytes]:
     return line.encode("utf-8", "surrogatepass").lower().split()
 
 
+def units(words: list[bytes], near_words: int) -> list[bytes]:
+    """What near copies may differ in one of: the words, or the characters of a line with fewer than ``near_words``.
+
+    Empty for lines that are too short to have near copies.
+    """
+    if len(words) >= near_words:
+        return words
+    chars = b" ".join(words).decode("utf-8", "surrogatepass")
+    # The zero byte tells characters from words of one letter.
+    return [b"\0" + c.encode("utf-8", "surrogatepass") for c in chars] if len(chars) >= LEAST_CHARS else []
+
+
+def may_differ(words: list[bytes], parts: list[bytes]) -> np.ndarray:
+    """Places of the units that a near copy may have otherwise."""
+    if len(words) >= NUMBERS_MAY_DIFFER:
+        return np.arange(len(parts))
+    return np.array([i for i, x in enumerate(parts) if not re.search(rb"[0-9]", x)], np.int64)
+
+
 def half_keys(words: list[bytes]) -> list[int]:
     """Hashes of the line's halves: lines within one word of each other share one of them."""
     n = len(words)
@@ -79,7 +104,8 @@ def _lines(docs: DataFrame, near_words: int) -> DataFrame:
                         row.append(i)
                         number.append(k)
                         lines.append(_digest(b" ".join(words)))
-                        halves.append(half_keys(words) if len(words) >= near_words else [])
+                        parts = units(words, near_words)
+                        halves.append(half_keys(parts) if parts else [])
             at = pa.array(row, pa.int64())
             halves = pa.ListArray.from_arrays(np.append(0, np.cumsum([len(h) for h in halves])).astype(np.int32),
                                               _signed_array([k for h in halves for k in h]))
@@ -118,8 +144,8 @@ def _spelled(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.select("line", F.struct("doc_id", "version", "number").alias("at"), "words").dropDuplicates(["line"])
 
 
-def _near_earlier(lines: DataFrame) -> DataFrame:
-    """Lines (by hash) that lie within one word of a line which stands earlier.
+def _near_earlier(lines: DataFrame, near_words: int) -> DataFrame:
+    """Lines (by hash) that lie within one word, or character, of a line which stands earlier.
 
     A key is either a deletion with its position, under which all lines are within
     one changed word of each other, or a deletion without it, under which the
@@ -129,20 +155,24 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
-                row, slot, whole, keys = [], [], [], []
-                for i, line in enumerate(part.column(1).to_pylist()):
-                    cut, full = deletion_keys(line.split(b" "))
-                    n = len(cut)
-                    row.append(np.full(2 * n + 1, i))
-                    slot.append(np.concatenate([np.arange(n), np.full(n + 1, -1)]))
-                    whole.append(np.arange(2 * n + 1) == 2 * n)
-                    keys += [cut, cut, np.array([full], np.uint64)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(slot)),
-                     pa.array(np.concatenate(whole)), pa.array(np.concatenate(keys).view(np.int64))],
-                    names=["line", "slot", "whole", "key"])
+            row, slot, whole, keys, held = [], [], [], [], 0
+            for i, line in enumerate(batch.column(1).to_pylist()):
+                words = line.split(b" ")
+                parts = units(words, near_words)
+                cut, full = deletion_keys(parts)
+                free = may_differ(words, parts)
+                n = len(free)
+                row.append(np.full(2 * n + 1, i))
+                slot.append(np.concatenate([free, np.full(n + 1, -1)]))
+                whole.append(np.arange(2 * n + 1) == 2 * n)
+                keys += [cut[free], cut[free], np.array([full], np.uint64)]
+                held += 2 * n + 1
+                if held > 20_000 or i == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(slot)),
+                         pa.array(np.concatenate(whole)), pa.array(np.concatenate(keys).view(np.int64))],
+                        names=["line", "slot", "whole", "key"])
+                    row, slot, whole, keys, held = [], [], [], [], 0
 
     keyed = lines.select("line", "words").mapInArrow(run, "line long, slot long, whole boolean, key long")
     # A key that one line alone has says nothing; the rest is joined with where the lines stand.
@@ -163,20 +193,21 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_one_word(a.split(b" "), b.split(b" "))
+            near = [within_one_word(units(a.split(b" "), near_words), units(b.split(b" "), near_words))
                     for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near, pa.bool_()))], names=["line"])
 
     return pairs.mapInArrow(verify, "line long").distinct()
 
 
-def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near_words: int = 8,
+def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near_words: int = 4,
                       carry: list[str] | None = None) -> DataFrame:
     """(doc_id, text, n_lines, n_removed): every document without the lines that an earlier line repeats.
 
     Lines stand in the order of doc_id and line number.  A line goes if an earlier
-    line has the same words or, from ``near_words`` words on, if an earlier line
-    lies within one word of it.  Case and spacing of words are ignored; lines
+    line has the same words or lies within one word of it, where both have at least
+    ``near_words`` words, or within one character, where both have fewer; very short
+    lines and numbers in short ones have to agree.  Case and spacing of words are ignored; lines
     without a word stay.  A null text stays null and has no lines.  Rows that
     agree in id and text are one document and get the same result; rows with one
     id and different texts are ordered by a hash of the text.  The columns named in
@@ -194,7 +225,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = halves.groupBy("half").agg(F.min("line").alias("lo"), F.max("line").alias("hi")).where("lo < hi")
     chosen = halves.join(shared.select(F.col("half").alias("h")), F.col("half") == F.col("h"), "left_semi")
     chosen = unique.join(chosen.select(F.col("line").alias("l")).distinct(), F.col("line") == F.col("l"), "left_semi")
-    near = _near_earlier(written(_spelled(docs, chosen), "close-lines"))
+    near = _near_earlier(written(_spelled(docs, chosen), "close-lines"), near_words)
 
     known = unique.join(near.select(F.col("line").alias("l")), F.col("line") == F.col("l"), "left")
     known = known.where((F.col("n") > 1) | F.col("l").isNotNull()).select(

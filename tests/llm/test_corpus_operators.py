@@ -82,6 +82,22 @@ def test_simhash_connects_a_dense_group(spark):
     assert {r.node for r in found} == set(prints) and {r.component for r in found} == {0}
 
 
+def near_lines(a: list[bytes], b: list[bytes]) -> bool:
+    """One word apart, or one character for lines of up to three words; for lines whose numbers agree."""
+    if len(a) >= 4 and len(b) >= 4:
+        return line_dedup.within_one_word(a, b)
+    a, b = b" ".join(a).decode(), b" ".join(b).decode()
+    return max(a.count(" "), b.count(" ")) < 3 and min(len(a), len(b)) >= 12 and line_dedup.within_one_word(list(a), list(b))
+
+
+def test_short_near_copies_go_and_distinct_short_lines_stay(spark):
+    lines = ["anat with by of nteres atre are.", "tolyoued with by of nteres atre are.", "subscribe to our letter", "subscribe to our letters",
+             "Continue reading", "Continue reading.", "Page 3 of 10", "Page 4 of 10", "Chapter twelve 1", "Chapter twelve 2", "yes", "yet",
+             "red car", "red cat", "one two three four", "four three two one", "abcdefghijklm", "a b c d e f g h i j k l m"]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert got.text.split("\n") == [x for i, x in enumerate(lines) if i not in (1, 3, 5)]
+
+
 def test_repeated_lines(docs, texts):
     seen: list[list[bytes]] = []
     expected = {}
@@ -89,8 +105,7 @@ def test_repeated_lines(docs, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = line.encode().lower().split()
-            near = len(words) >= 8
-            if not words or not any(w == words or near and len(w) >= 8 and line_dedup.within_one_word(w, words) for w in seen):
+            if not words or not any(w == words or near_lines(w, words) for w in seen):
                 kept.append(line)
             seen += [words] if words else []
         expected[i] = None if text is None else "\n".join(kept)
