@@ -19,10 +19,19 @@ from infraflow.llm.packing import pack
 from infraflow.llm.simhash import near_duplicates
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``row`` of each row's own, as ids may be missing or repeated; in order of id, missing ones last.
+
+    Written, so that every later read sees the same keys.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("n"))
+    return written(docs.withColumn("row", key), "numbered-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; written first, so that Spark knows their size and picks the join."""
-    gone = written(dropped.select(F.col("doc_id").alias("gone")).distinct(), "dropped-documents")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """Numbered ``docs`` without the rows in ``dropped``; written first, so that Spark knows their size and picks the join."""
+    gone = written(dropped.select(F.col("doc_id.n").alias("gone")), "dropped-documents")
+    return docs.join(gone, F.col("row.n") == F.col("gone"), "left_anti").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,13 +51,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every group of near-duplicate documents, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    docs = _numbered(docs)
+    groups = near_duplicates(docs, id_col="row")
+    return _without(docs, groups.where(F.col("doc_id.n") != F.col("component_id.n")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    return _without(docs, find_passages(docs, table(spark, data_dir, "benchmark")).where(F.size("runs") > 0))
+    docs = _numbered(docs)
+    return _without(docs, find_passages(docs, table(spark, data_dir, "benchmark"), id_col="row").where(F.size("runs") > 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
