@@ -25,12 +25,22 @@ WINDOW, STRIDE = 32, 16
 UNITS, INPUTS = 12, 12
 WORD_SLOTS, CHAR_SLOTS = 1 << 14, 1 << 15
 CACHED_WORDS = 400_000
+LONGEST_WORD, PART_OVERLAP = 64, 16
 THRESHOLD = 0.3
 
 
 def plain(word: str) -> str:
-    """The word without signs around it, cut to 64 characters."""
-    return (word.strip("!#$%&*.,;:|?\"'()[]{}<>-_") or word)[:64]
+    """The word without signs around it."""
+    return word.strip("!#$%&*.,;:|?\"'()[]{}<>-_") or word
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words; long ones, such as text written without blanks, in overlapping parts that cover them."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[lo:lo + LONGEST_WORD] for w in words
+            for lo in range(0, max(len(w) - PART_OVERLAP, 1), LONGEST_WORD - PART_OVERLAP)]
 
 
 def word_slots(words: list[str]) -> np.ndarray:
@@ -164,7 +174,7 @@ def fit(texts: list[str], labels: np.ndarray, picks: int = 12_000, batch: int =
     """
     model = new_model(seed)
     vocabulary = Vocabulary()
-    cuts = [cut(vocabulary.numbers(t.lower().split())) for t in texts]
+    cuts = [cut(vocabulary.numbers(words_of(t))) for t in texts]
     if not len(set(labels.tolist())) > 1:
         model.weights["out"][:] = 0
         model.shift = 5.0 if len(labels) and labels[0] else -5.0
@@ -249,7 +259,7 @@ class Scorer:
     def logits(self, texts: list[str]) -> np.ndarray:
         if len(self.vocabulary) > CACHED_WORDS:
             self._forget()
-        cuts = [cut(self.vocabulary.numbers(t.lower().split())) for t in texts]
+        cuts = [cut(self.vocabulary.numbers(words_of(t))) for t in texts]
         new = list(self.vocabulary)[len(self.vectors):]
         for lo in range(0, len(new), 50_000):
             self.vectors = np.append(self.vectors, self.model.inputs(new[lo:lo + 50_000]), axis=0)

@@ -293,6 +293,15 @@ def test_toxic_words_are_learned():
     assert np.isfinite(logits).all() and ((logits[:-1] > 0) == labels[300:]).mean() > 0.95
 
 
+def test_text_without_blanks_is_scored_to_its_end():
+    """Invented text in one piece: every part of it counts."""
+    text = "".join(chr(0x4E00 + i) for i in range(300))
+    parts = toxicity.words_of(text)
+    assert max(map(len, parts)) == 64 and all(any(text[i:i + 5] in p for p in parts) for i in range(296))
+    logits = toxicity.Scorer(toxicity.new_model()).logits([text, text[:-5] + "abcde", text[:100] + "abcde" + text[105:]])
+    assert len(set(logits.tolist())) == 3
+
+
 def test_word_likelihoods(docs, texts):
     got = lm_score.score_documents(docs, F.col("doc_id") % 10 != 0).collect()
     own = {i: [*(t or "").encode().lower().split(), b" "] for i, t in by_id(texts).items()}
