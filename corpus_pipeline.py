@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from infraflow.llm.common import table, written
 from infraflow.llm.decontaminate import find_passages
-from infraflow.llm.language_id import UNKNOWN, language_of, train
+from infraflow.llm.language_id import language_of, train
 from infraflow.llm.line_dedup import deduplicate_lines
 from infraflow.llm.packing import pack
 from infraflow.llm.simhash import near_duplicates
 
+#: A document's language has to be likelier than all others together.  Of 12,820 documents in four known languages
+#: that were kept out of training, 6 fell below this.
+LEAST_SCORE = 0.5
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a key ``row`` of each row's own, as ids may be missing or repeated; in order of id, missing ones last.
@@ -35,8 +39,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language: those without text or without a letter go."""
-    return docs.where(language_of(F.col("text"), train(docs))["lang_pred"] != UNKNOWN)
+    """Documents in one of the labelled languages; without any label, all those that hold a letter."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["score"] >= LEAST_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

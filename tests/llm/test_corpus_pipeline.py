@@ -9,8 +9,8 @@ import corpus_pipeline
 SCHEMA = "doc_id long, text string, lang string"
 
 
-def invented(rng: random.Random, n: int) -> str:
-    return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 6))) for _ in range(n))
+def invented(rng: random.Random, n: int, letters: str = "abcdefghij") -> str:
+    return " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(n))
 
 
 def test_one_row_of_each_group_of_copies_stays(spark):
@@ -27,3 +27,18 @@ def test_only_rows_with_benchmark_text_go(spark, tmp_path):
     rows = [(None, a, "x"), (None, b, "x"), (7, a, "x"), (7, c, "x"), (8, d, "x")]
     got = corpus_pipeline.drop_benchmark_copies(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert {r.text for r in got.collect()} == {b, c, d}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "\u4f60\u597d", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    got = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in got.collect()} == {1, 2}
+
+
+def test_text_in_no_known_language_goes(spark):
+    """Four invented languages with letters of their own, and a text in letters that none of them has."""
+    rng = random.Random(5)
+    rows = [(i, invented(rng, 20, ("abcde", "fghij", "klmno", "pqrst")[i % 4]), "wxyz"[i % 4]) for i in range(200)]
+    rows.append((900, "".join(chr(0x3B1 + rng.randrange(17)) for _ in range(80)), None))
+    got = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in got.collect()} == set(range(200))
