@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infraflow.llm.common import class_sample, fold, table, unit_hash
+from infraflow.llm.common import class_sample, fold, table, unit_hash, written
 
 #: Texts are compressed in pieces of this many bytes, so that the dictionary counts to the end of a long text.
 PIECE = 2048
@@ -113,28 +113,30 @@ def calibrate(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[f
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          pieces_per_class: int = 4000, calibration_rows: int = 4000, dictionary_bytes: int = 32_768) -> QualityModel:
-    """Learn from texts labelled 0 or 1; rows without id, text or such a label are left out.
+          rows_per_class: int = 8000, pieces_per_class: int = 4000, dictionary_bytes: int = 32_768) -> QualityModel:
+    """Learn from up to about ``rows_per_class`` whole texts of each label, 0 or 1; rows without id, text or such a label are left out.
 
-    The dictionaries come from about ``pieces_per_class`` pieces of each label, drawn
-    from half of the labelled texts at any length.  Up to about ``calibration_rows`` whole
-    texts of each label from the other half set the calibration, weighted to the labels'
-    true shares.  Only one label, or none, leaves a constant score.
+    The dictionaries come from about ``pieces_per_class`` pieces of each label, taken from
+    anywhere in half of these texts.  The other half sets the calibration, weighted to the
+    labels' true shares.  Only one label, or none, leaves a constant score.
     """
     known = labels.select(F.col(id_col).alias("known"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    known = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id")).join(
+        known.groupBy("known").agg(F.min("label").alias("label")), F.col("id") == F.col("known"))
+    counts = dict(known.groupBy("label").count().collect())
+    # The sample is bounded, so its ids can go to where the texts are.
+    sample = class_sample(known, "label", F.col("id"), rows_per_class).select("known", "label").distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    rows = rows.join(known.groupBy("known").agg(F.min("label").alias("label")), F.col("id") == F.col("known"))
+    rows = written(rows.join(F.broadcast(sample), F.col("id") == F.col("known")).select("id", "text", "label"), "labelled-texts")
     first = unit_hash(F.col("id"), F.lit("dictionary")) < 0.5
     drawn = piece_sample(rows.where(first).select("text", "label"), pieces_per_class)
     model = QualityModel(*(dictionary(drawn[label], dictionary_bytes) for label in (1, 0)))
-    rest = rows.where(~first)
-    counts = dict(rest.groupBy("label").count().collect())
-    sample = class_sample(rest, "label", F.col("id"), calibration_rows)
-    got = np.array([(*m, label) for m, label in sample.select(measures(F.col("text"), model), "label").collect()]).reshape(-1, 3)
+    got = rows.where(~first).select(measures(F.col("text"), model), "label").collect()
+    got = np.array([(*m, label) for m, label in got]).reshape(-1, 3)
     got = got[np.lexsort(got.T)]
     label = got[:, 2].astype(int)
     share = np.array([counts.get(0, 0), counts.get(1, 0)]) / np.maximum(np.bincount(label, minlength=2), 1)
-    return model._replace(weights=calibrate(got[:, :2], label, share[label]))
+    return model._replace(weights=calibrate(got[:, :2], label, share[label] / max(share.max(), 1)))
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:
