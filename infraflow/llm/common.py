@@ -54,6 +54,13 @@ def texts_of(batch: pa.RecordBatch, column: int = 1) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that what is built from a row's text is held for few rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
     """Tables that hold whole groups, from batches sorted by their first ``n_keys`` columns.
 

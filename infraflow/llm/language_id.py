@@ -10,7 +10,6 @@ outputs into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from infraflow.llm.common import class_sample, fold, table, texts_of, unit_hash
 BUCKETS = 1 << 14
 CHUNK = 1 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -69,7 +67,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         where, x = tfidf(text, self.idf)
         p = _softmax((x @ self.weights[where] + self.bias) / self.temperature)
@@ -180,7 +178,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t) for t in texts.to_pylist()]
+        found = [shared.value.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], names=["lang_pred", "score"])
 

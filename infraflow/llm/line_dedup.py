@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from infraflow.llm.common import table, texts_of, written
+from infraflow.llm.common import sliced, table, texts_of, written
 
 #: Multiplier of the hash over a line's words, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -96,7 +96,7 @@ def _lines(docs: DataFrame, near_words: int) -> DataFrame:
     """One row per line that holds a word: where it stands, its hash and its half keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             row, number, lines, halves = [], [], [], []
             for i, text in enumerate(texts_of(batch, 2)):
                 for k, line in enumerate(text.split("\n")):
@@ -124,7 +124,7 @@ def _spelled(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         "doc_id", "version", "text", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             row, number, line, words = [], [], [], []
             for i, (text, wanted) in enumerate(zip(texts_of(batch, 2), batch.column(3).to_pylist())):
                 lines = text.split("\n")
@@ -238,7 +238,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc_id", "text", F.coalesce("gone", F.expr("cast(array() as array<long>)")).alias("gone"), "carried")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts, counts, removed = [], [], []
             for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 counts.append(0 if text is None else text.count("\n") + 1)

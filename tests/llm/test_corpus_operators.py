@@ -276,6 +276,8 @@ def test_languages_are_told_apart(spark):
     assert all(got[i].lang_pred == rows[i][2] for i in range(150, 200))
     assert {got[i].lang_pred for i in (900, 901, 902)} == {"und"} and all(0 <= p.score <= 1 for p in got.values())
     assert language_id.train(frame.limit(0)).predict("abc") == ("und", 0.0)
+    # Number signs are no letters.
+    assert model.predict("\u00bd \u00b2 12") == ("und", 0.0) and model.predict("\u00bd a")[0] != "und"
 
 
 def test_toxic_words_are_learned():
