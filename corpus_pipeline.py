@@ -48,12 +48,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier line repeats; those left without any word go."""
-    found = deduplicate_lines(docs, carry=docs.columns)
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    found = deduplicate_lines(docs, carry=[c for c in docs.columns if c != "text"])
     lost_all = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
+    own = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        own["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("carried.n_chars"))
     return found.where(~F.coalesce(lost_all, F.lit(False))).select(
-        *[F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col("carried")[c]).alias(c) if c in changed
-          else F.col("carried")[c].alias(c) for c in docs.columns])
+        *[(own[c] if c in own else F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
