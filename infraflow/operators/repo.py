@@ -1,4 +1,4 @@
-"""Repository file writes and the pull-request merge gate.
+"""Repository file writes, the pull-request merge gate, and merging what passes it.
 
 The file table keeps the last write per (repo, branch, path); changed modules
 are the configuration directories a change touches; a change may merge when
@@ -76,3 +76,38 @@ def merge_gate(files: DataFrame, plan_results: DataFrame) -> DataFrame:
                     F.size("modules").cast("int").alias("n_modules"),
                     F.coalesce("n_passed", F.lit(0)).cast("int").alias("n_passed"),
                     ((F.size("modules") > 0) & (F.coalesce(F.size("failing"), F.lit(0)) == 0)).alias("ready"))
+
+
+def ready_merges(files: DataFrame, plan_results: DataFrame) -> DataFrame:
+    """(change_id, environment, modules, merged_at, merge_seq): every change that may merge, and when it became ready.
+
+    That moment, the merge point, is the latest of the plan results which decide the gate:
+    the last one of each module.  ``merge_seq`` orders merges of one time.
+    """
+    order = F.struct("ts", "seq")
+    last = plan_results.groupBy("change_id", F.col("directory").alias("module")).agg(
+        F.max_by("exit_code", order).alias("exit_code"), F.max(order).alias("point"))
+    decided = (change_modules(files).join(last, ["change_id", "module"], "left").groupBy("change_id")
+               .agg(F.max("point").alias("point"), F.array_sort(F.collect_list("module")).alias("modules"),
+                    F.bool_and(F.coalesce(F.col("exit_code") == 0, F.lit(False))).alias("ready")))
+    return decided.where("ready").select(
+        "change_id", F.split_part(F.col("modules")[0], F.lit("/"), F.lit(2)).alias("environment"), "modules",
+        F.col("point.ts").alias("merged_at"), F.col("point.seq").alias("merge_seq"))
+
+
+def merge_files(files: DataFrame, merges: DataFrame, branch_before: DataFrame | None = None) -> DataFrame:
+    """(repo, path, content, branch, change_id, merged_at, merge_seq, merges): the main branch after ``merges``.
+
+    Of the changes that write a path the one with the last merge point counts, with its own
+    last write.  The order of merge points decides, not that of the calls: merging in several
+    steps, each on the branch the one before left, gives the same as merging all at once.
+    """
+    own = files.join(merges.select("change_id", "merged_at", "merge_seq"), "change_id").groupBy(
+        "repo", "path", "change_id", "merged_at", "merge_seq").agg(
+        F.max_by(F.struct("content", "branch"), F.struct("ts", "seq")).alias("last"))
+    writes = own.select("repo", "path", "last.content", "last.branch", "change_id", "merged_at", "merge_seq", F.lit(1).cast("bigint").alias("merges"))
+    if branch_before is not None:
+        writes = writes.unionByName(branch_before)
+    row = F.struct("content", "branch", "change_id", "merged_at", "merge_seq")
+    return (writes.groupBy("repo", "path").agg(F.max_by(row, F.struct("merged_at", "merge_seq")).alias("row"), F.sum("merges").alias("merges"))
+            .select("repo", "path", "row.*", "merges"))

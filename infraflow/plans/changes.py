@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from infraflow.operators import lifecycle
 from infraflow.plans.common import raw
-from infraflow.session import batch_id, output_dir
+from infraflow.session import run_dir
 from infraflow.sources.tables import write_snapshot
 
 
@@ -15,7 +15,7 @@ def retry_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply retry attempts: writes the requests' new state, the events and the rejects; returns each attempt's outcome."""
     attempts = raw(spark, data_dir, "retry_attempts")
     updated, events, rejects = lifecycle.apply_retries(raw(spark, data_dir, "infra_requests"), attempts)
-    root = output_dir(spark, f"pull_request_retries/batch={batch_id(attempts)}")
+    root = run_dir(spark, "pull_request_retries", data_dir)
     for name, rows in (("requests", updated), ("events", events), ("rejects", rejects)):
         write_snapshot(rows, f"{root}/{name}")
     applied = spark.read.parquet(f"{root}/events").select("seq", F.col("event_type").alias("outcome"))
@@ -26,5 +26,5 @@ def apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply admin changes of roles and active flags: writes the rejects and returns the users as they are then."""
     changes = raw(spark, data_dir, "user_changes")
     updated, rejects = lifecycle.apply_user_changes(raw(spark, data_dir, "users"), changes)
-    write_snapshot(rejects, output_dir(spark, f"user_change_rejects/batch={batch_id(changes)}"))
+    write_snapshot(rejects, run_dir(spark, "user_change_rejects", data_dir))
     return updated.select("id", "email", "role", "is_active")

@@ -13,7 +13,8 @@ from infraflow.operators import manifests as M
 from infraflow.operators import repo
 from infraflow.plans.common import raw
 from infraflow.plans.sqltext import PAYLOAD, get, string_list
-from infraflow.session import output_dir, run_name
+from infraflow.session import output_dir, run_dir, run_name
+from infraflow.sources.batches import stored
 from infraflow.sources.tables import write_snapshot
 
 
@@ -182,7 +183,7 @@ FROM p
 def upsert_repo_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current file table from all file writes; written as a fresh snapshot."""
     table = repo.upsert_files(raw(spark, data_dir, "changed_files"))
-    path = output_dir(spark, "repo_files")
+    path = run_dir(spark, "repo_files", data_dir)
     write_snapshot(table, path)
     return spark.read.parquet(path)
 
@@ -244,11 +245,54 @@ def ci_merge_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole pull-request gate; writes the decisions table."""
     gate = repo.merge_gate(raw(spark, data_dir, "changed_files"), raw(spark, data_dir, "plan_results")).select(
         "change_id", "environment", "modules", "failing", "ready")
-    path = output_dir(spark, "merge_gate")
+    path = run_dir(spark, "merge_gate", data_dir)
     write_snapshot(gate, path)
     return spark.read.parquet(path)
 
 
+def merge_ready_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every change that passed the gate and was not merged before; returns the main branch.
+
+    Each run that has something to merge writes the next version of the branch, then the
+    merges with the module directories each has to apply.  The merges complete a version:
+    a run stopped before them is repeated, and a run without new changes writes nothing.
+    """
+    files = raw(spark, data_dir, "changed_files")
+    branch_root = output_dir(spark, run_name("main_branch", data_dir))
+    merges_root = output_dir(spark, run_name("merged_changes", data_dir))
+    done = stored(spark, merges_root)
+    version = 0 if done is None else done.agg(F.max("version")).first()[0]
+    merges = repo.ready_merges(files, raw(spark, data_dir, "plan_results"))
+    if done is not None:
+        merges = merges.join(done.select("change_id"), "change_id", "left_anti")
+    path = run_dir(spark, "merges", data_dir)
+    write_snapshot(merges, path)
+    merges = spark.read.parquet(path)
+    if not version or not merges.isEmpty():
+        before = spark.read.parquet(f"{branch_root}/version={version}") if version else None
+        version += 1
+        write_snapshot(repo.merge_files(files, merges, before), f"{branch_root}/version={version}")
+        write_snapshot(merges, f"{merges_root}/version={version}")
+    return spark.read.parquet(f"{branch_root}/version={version}").drop("merge_seq").select(
+        "repo", "path", "content", "branch", "change_id", "merged_at", "merges")
+
+
+MERGE_READY_CHANGES_SQL = f"""
+WITH {_MODULES_CTE}, last_plans AS (
+  SELECT * FROM plan_results QUALIFY row_number() OVER (PARTITION BY change_id, directory ORDER BY ts DESC, seq DESC) = 1
+), merged AS (
+  SELECT m.change_id, max((p.ts, p.seq)) AS point FROM m LEFT JOIN last_plans p ON p.change_id = m.change_id AND p.directory = m.module
+  GROUP BY 1 HAVING bool_and(coalesce(p.exit_code = 0, false))
+), writes AS (
+  SELECT f.*, point FROM changed_files f JOIN merged USING (change_id)
+  QUALIFY row_number() OVER (PARTITION BY change_id, repo, path ORDER BY f.ts DESC, f.seq DESC) = 1
+), counted AS (
+  SELECT *, count(*) OVER (PARTITION BY repo, path) AS merges, row_number() OVER (PARTITION BY repo, path ORDER BY point DESC) AS place FROM writes
+)
+SELECT repo, path, content, branch, change_id, point[1] AS merged_at, merges FROM counted WHERE place = 1
+"""
+
+
 def request_pr_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each request's pull request, with its sorted file list."""
     return M.pull_request_summaries(_requests(spark, data_dir))
@@ -271,10 +315,10 @@ FROM r
 
 def shared_config_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings that requests share in each repository; writes the content of every shared file."""
-    path = output_dir(spark, run_name("shared_settings", data_dir))
+    path = run_dir(spark, "shared_settings", data_dir)
     write_snapshot(M.shared_settings(_requests(spark, data_dir)), path)
     settings = spark.read.parquet(path)
-    write_snapshot(M.settings_files(settings), output_dir(spark, run_name("shared_files", data_dir)))
+    write_snapshot(M.settings_files(settings), run_dir(spark, "shared_files", data_dir))
     return settings
 
 

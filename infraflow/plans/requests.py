@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from infraflow.operators import search, stats
 from infraflow.plans.common import raw
-from infraflow.session import output_dir
+from infraflow.session import run_dir
 from infraflow.sources.tables import normalize_accounts, normalize_requests, normalize_users, write_snapshot
 
 
 def _load_and_write(spark: SparkSession, data_dir: str, name: str, normalize) -> DataFrame:
     clean = normalize(raw(spark, data_dir, name))
-    path = output_dir(spark, f"clean/{name}")
+    path = run_dir(spark, f"clean/{name}", data_dir)
     write_snapshot(clean, path)
     return spark.read.parquet(path)
 
@@ -31,7 +31,7 @@ def load_infra_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     time filters.
     """
     clean = normalize_requests(raw(spark, data_dir, "infra_requests"))
-    path = output_dir(spark, "clean/infra_requests")
+    path = run_dir(spark, "clean/infra_requests", data_dir)
     # Range partitioning on (type, team, time) gives balanced writers: a large
     # type spans several tasks, and each task's files are already sorted.
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -101,3 +101,8 @@ def batch_id(df) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location for a one-off output such as a stream checkpoint."""
     return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where one run of a job writes its table: a folder of its own, so no run replaces what another has returned."""
+    return fresh_dir(spark, f"{run_name(name, data_dir)}/run")
