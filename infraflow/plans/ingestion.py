@@ -19,6 +19,7 @@ from infraflow.sources import webhooks as wh
 from infraflow.sources.batches import append_requests, with_other_batches
 from infraflow.sources.tables import write_snapshot
 from infraflow.streaming.feeds import created_messages, read_log_stream
+from infraflow.streaming.intake import run_form_intake
 from infraflow.streaming.runner import run_batches, run_to_sink
 
 
@@ -94,6 +95,13 @@ def ingest_webhook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir(spark, run_name(f"infra_requests_appended/{channel}", data_dir))).drop("batch")
 
 
+def form_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portal forms read as a stream, with forms delivered again within a day counted once."""
+    configure(spark)
+    forms = read_log_stream(spark, data_dir, "request_forms")
+    return run_form_intake(forms, run_name("form_intake", data_dir), spark).select("seq", "ts", "request_type", "caller_email", "payload")
+
+
 def created_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request-created message per accepted portal form, under the ticket key it was stored with.
 
