@@ -14,6 +14,12 @@ REQUEST_LIMITS = {
     "github_repo": 255, "pr_url": 500, "branch_name": 255,
 }
 EVENT_LIMITS = {"event_type": 50}
+USER_LIMITS = {"email": 255, "full_name": 255, "team_name": 100}
+ACCOUNT_LIMITS = {
+    "account_id": 20, "environment": 20, "status": 30, "cost_center": 50, "jira_ticket_key": 50, "team_name": 100, "business_unit": 100,
+    "ou_id": 100, "team_display_name": 255, "product_owner_email": 255, "account_name": 255, "account_email": 255, "github_group": 255,
+    "github_repo": 255, "approved_by": 255, "state_bucket": 255, "pr_url": 500, "oidc_role_arn": 500,
+}
 
 
 def _findings(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -53,3 +59,19 @@ def check_integrity(requests: DataFrame, events: DataFrame) -> DataFrame:
               "request_events", "orphan"),
     ]
     return reduce(DataFrame.unionByName, checks).distinct()
+
+
+def check_registry(users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct (table_name, row_id, reason) findings over users and team accounts."""
+    def missing(*columns: str) -> Column:
+        return reduce(Column.__or__, [F.col(c).isNull() for c in columns])
+
+    checks = [
+        _findings(users, "users", [("null_required", missing("email", "full_name", "team_name", "role", "is_active", "created_at")),
+                                   ("too_long", _too_long(USER_LIMITS))]),
+        _rows(users.join(_repeated(users, "email"), "email", "left_semi"), "users", "duplicate_key"),
+        _findings(accounts, "team_accounts", [("null_required", missing("team_name", "product_owner_email", "status")),
+                                              ("too_long", _too_long(ACCOUNT_LIMITS))]),
+        _rows(accounts.join(_repeated(accounts, "team_name"), "team_name", "left_semi"), "team_accounts", "duplicate_key"),
+    ]
+    return reduce(DataFrame.unionByName, checks).distinct()
