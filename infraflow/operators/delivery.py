@@ -1,11 +1,13 @@
-"""What the callback log says about the flow of work: backlog per day, deployments, failures and time to restore.
+"""What the callback log says about the flow of work: backlog per day, deployments, failures and time to restore, hours in service.
 
-Both reports need each ticket's callbacks in order.  The ordered scans go through
+The reports need each ticket's callbacks in order.  The ordered scans go through
 ``ordered_neighbors``, so a ticket with a large share of all callbacks spans several tasks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -60,3 +62,26 @@ def delivery_performance(callbacks: DataFrame, requests: DataFrame) -> DataFrame
     return out.select("team_name", "month", "deployments", "failures",
                       (F.col("failures") / (F.col("deployments") + F.col("failures"))).alias("failure_share"),
                       "restores", "mean_restore_seconds")
+
+
+def usage_by_month(callbacks: DataFrame, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """(team_name, request_type, month, resources, hours): time that deployed resources were in service, up to ``as_of``.
+
+    A resource is in service from ``deployed`` to the next ``destroyed``; nothing else ends it.
+    Of the callbacks with these two statuses only those that change the state are kept, so the
+    next one of the ticket is the end.
+    """
+    owners = requests.select("jira_ticket_key", F.coalesce("team_name", F.lit("")).alias("team_name"), "request_type")
+    v = (callbacks.where(F.col("status").isin("deployed", "destroyed") & (F.col("ts") < F.lit(as_of).cast("timestamp")))
+         .select("jira_ticket_key", "status", "ts", "seq").join(owners, "jira_ticket_key"))
+    turns = ordered_neighbors(v, "jira_ticket_key", ["ts", "seq"], ["status"])
+    turns = turns.where(~F.col("status").eqNullSafe(F.col("prev_status"))).select(*v.columns)
+    served = ordered_neighbors(turns, "jira_ticket_key", ["ts", "seq"], ["ts"]).where(F.col("status") == "deployed").withColumn(
+        "until", F.coalesce("next_ts", F.lit(as_of).cast("timestamp")))
+    months = F.sequence(F.trunc("ts", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    parts = served.withColumn("month", F.explode(months))
+    start, end = F.greatest("ts", F.col("month").cast("timestamp")), F.least("until", F.add_months("month", 1).cast("timestamp"))
+    own = (parts.groupBy("team_name", "request_type", "month", "jira_ticket_key")
+           .agg(F.sum(F.unix_micros(end) - F.unix_micros(start)).alias("us")).where("us > 0"))
+    return own.groupBy("team_name", "request_type", "month").agg(
+        F.count("*").alias("resources"), (F.sum("us") / 3_600_000_000).alias("hours"))

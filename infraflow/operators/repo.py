@@ -8,7 +8,7 @@ aggregates before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MODULE_PATH = r"^[^/]+/[^/]+/[^/]+/[^/]+/"
@@ -111,3 +111,26 @@ def merge_files(files: DataFrame, merges: DataFrame, branch_before: DataFrame |
     row = F.struct("content", "branch", "change_id", "merged_at", "merge_seq")
     return (writes.groupBy("repo", "path").agg(F.max_by(row, F.struct("merged_at", "merge_seq")).alias("row"), F.sum("merges").alias("merges"))
             .select("repo", "path", "row.*", "merges"))
+
+
+MODULE_SOURCE = r'source *= *"([^"?]*)\?ref=([^"]*)"'
+RELEASE = r"^v(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)$"
+
+
+def module_versions(branch: DataFrame) -> DataFrame:
+    """(repo, path, source, version, newest_version, versions_behind) of each configuration file that pins a module.
+
+    Releases compare by their numbers.  A file is behind by the different newer releases of the
+    same module that any file uses; other versions, such as branch names, are not placed.
+    """
+    pins = branch.where(F.col("path").endswith(".hcl") & F.col("content").rlike(MODULE_SOURCE)).select(
+        "repo", "path", F.regexp_extract("content", MODULE_SOURCE, 1).alias("source"), F.regexp_extract("content", MODULE_SOURCE, 2).alias("version"))
+    numbers = F.struct(*[F.regexp_extract("version", RELEASE, i).cast("decimal(38,0)").alias(f"n{i}") for i in (1, 2, 3)])
+    pins = pins.withColumn("release", F.when(F.col("version").rlike(RELEASE), numbers))
+    # A module has few releases, however many files use them.
+    used = pins.where("release is not null").groupBy(F.col("source").alias("s"), F.col("version").alias("v")).agg(F.first("release").alias("r"))
+    newest_first = Window.partitionBy("s").orderBy(F.desc("r"))
+    used = used.select("s", "v", F.first("v").over(newest_first).alias("newest"), (F.row_number().over(newest_first) - 1).alias("behind"))
+    newest = used.groupBy("s").agg(F.first("newest").alias("newest_version"), F.map_from_entries(F.collect_list(F.struct("v", "behind"))).alias("behind"))
+    return pins.join(newest, F.col("source") == F.col("s"), "left").select(
+        "repo", "path", "source", "version", "newest_version", F.try_element_at("behind", F.col("version")).alias("versions_behind"))

@@ -293,6 +293,26 @@ SELECT repo, path, content, branch, change_id, point[1] AS merged_at, merges FRO
 """
 
 
+def module_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The module version that each configuration file on the main branch pins, and how far it is behind."""
+    return repo.module_versions(merge_ready_changes(spark, data_dir))
+
+
+MODULE_VERSIONS_SQL = f"""
+WITH main AS ({MERGE_READY_CHANGES_SQL}), pins AS (
+  SELECT repo, path, regexp_extract(content, 'source *= *"([^"?]*)\\?ref=([^"]*)"', 1) AS source,
+    regexp_extract(content, 'source *= *"([^"?]*)\\?ref=([^"]*)"', 2) AS version
+  FROM main WHERE ends_with(path, '.hcl') AND regexp_matches(content, 'source *= *"[^"?]*\\?ref=[^"]*"')
+), used AS (
+  SELECT DISTINCT source, version, list_transform(string_split(version[2:], '.'), lambda x: x::HUGEINT) AS n
+  FROM pins WHERE regexp_full_match(version, 'v(0|[1-9][0-9]*)\\.(0|[1-9][0-9]*)\\.(0|[1-9][0-9]*)')
+)
+SELECT repo, path, source, version, (SELECT arg_max(u.version, u.n) FROM used u WHERE u.source = pins.source) AS newest_version,
+  CASE WHEN own.n IS NOT NULL THEN (SELECT count(*) FROM used u WHERE u.source = pins.source AND u.n > own.n) END::INT AS versions_behind
+FROM pins LEFT JOIN used own USING (source, version)
+"""
+
+
 def request_pr_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each request's pull request, with its sorted file list."""
     return M.pull_request_summaries(_requests(spark, data_dir))
