@@ -87,13 +87,13 @@ def runs_of(text: str, hit: np.ndarray) -> list[dict]:
 
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window_words: int = 10,
-                  automaton_chars: int = 8_000_000) -> DataFrame:
+                  automaton_chars: int = 350_000) -> DataFrame:
     """One row per document: its words and the runs of words that also stand in an item.
 
     Returns doc_id, text, n_words, ``runs`` (first and last word, start and end
     character, end exclusive) and ``item_ids`` of the items found.  Null or empty
     documents have no words; null or empty items match nothing; an item without an
-    id still marks words.  At most about ``automaton_chars`` characters of items go
+    id still marks words.  At most about ``automaton_chars`` characters of items (some 100 MB) go
     into one automaton; a larger benchmark is dealt over several, one scan each.
     """
     items = items.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))

@@ -345,3 +345,44 @@ def test_digest_of_nothing(spark):
     """An empty document has the digest of no bytes."""
     frame = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert hashlib.sha256(bytes(passages.remove_repeated_passages(frame).first().kept)).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_passages_of_just_under_and_over_the_threshold(spark):
+    """Shared passages of 340 to 399 bytes, over 50 words each, stay; from 400 bytes on they go from both documents."""
+    rng = random.Random(12)
+    rows, expected = [], {}
+    for i, size in enumerate((340, 398, 399, 400, 401, 460)):
+        passage = invented(rng, 200, "abcdefgh")[:size]
+        for side in (0, 1):
+            # Digits and capitals around it differ, so that nothing but the passage is shared.
+            before, after = f"{i}{side}" * 30, f"{'XY'[side]}{i}" * 30
+            rows.append((2 * i + side, before + passage + after))
+            expected[2 * i + side] = (before + after if size >= 400 else before + passage + after).encode()
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == expected
+
+
+def test_jobs_return_their_columns(spark, sf_small):
+    """The jobs over a folder: columns, folds and derived values, one row per document."""
+    ids = {r[0] for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id").collect()}
+
+    def rows(job, *columns):
+        found = job(spark, sf_small)
+        assert tuple(found.columns[:len(columns)]) == columns
+        got = found.collect()
+        assert {r[0] for r in got} == ids
+        return got
+
+    def fold(i, n):
+        return zlib.crc32(str(i).encode()) % n
+
+    for r in rows(toxicity.document_toxicity, "doc_id", "held_out", "score", "predicted"):
+        assert r.held_out == (fold(r.doc_id, 4) == 2) and 0 <= r.score <= 1 and r.predicted == (r.score >= 0.3)
+    for r in rows(language_id.language_predictions, "doc_id", "held_out", "lang_pred", "score"):
+        assert r.held_out == (fold(r.doc_id, 4) == 2) and 0 <= r.score <= 1
+    for r in rows(decontaminate.contaminated_documents, "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"):
+        assert r.contaminated == (r.n_hit > 0) == (r.n_items > 0) and (r.n_items or r.items_sha256 == hashlib.sha256(b"").hexdigest())
+    for r in rows(passages.documents_without_repeated_passages, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"):
+        assert (r.n_spans > 0) == (r.n_removed > 0) and r.n_spans * 400 <= r.n_removed <= r.n_bytes and len(r.kept_sha256) == 64
+    for r in rows(simhash.document_groups, "doc_id", "fingerprint", "component_id"):
+        assert len(r.fingerprint) == 16 and r.component_id <= r.doc_id
