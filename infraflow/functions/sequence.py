@@ -118,3 +118,25 @@ def rank_within(df: DataFrame, key: str, order: list, name: str = "rank", partit
         .otherwise(F.lit(0))
     return (j.withColumn(name, (F.col("_local") + offset).cast("int"))
             .drop("_pid", "_local", "first_k", "_prev_k", "_prev_carry"))
+
+
+def running_sums(df: DataFrame, key: str, order: list, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``total_<c>``: the sum of ``c`` over the rows of the same key up to and including this one in ``order``.
+
+    A key that spans several partitions carries its sums from one to the next
+    through the per-partition boundary table.
+    """
+    order = _as_cols(order)
+    s = _split_by_range(df, key, order, partitions)
+    w = Window.partitionBy("_pid", key).orderBy(*order)
+    up_to = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = s.withColumns({**{f"total_{c}": F.sum(c).over(up_to) for c in cols}, "_rn": F.row_number().over(w)})
+    edges = local.groupBy("_pid").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), *[F.col(f"total_{c}").alias(c) for c in cols]), F.struct(F.col(key), F.col("_rn"))).alias("last"))
+    run = Window.partitionBy("last.k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges = edges.select("_pid", F.struct(F.col("last.k").alias("k"), *[F.sum(f"last.{c}").over(run).alias(c) for c in cols]).alias("sums"))
+    edges = edges.select("_pid", F.lag("sums").over(Window.orderBy("_pid")).alias("_before"))
+    j = local.join(F.broadcast(edges), "_pid", "left")
+    carried = F.col("_before.k") == F.col(key)
+    return j.withColumns({f"total_{c}": F.col(f"total_{c}") + F.when(carried, F.col(f"_before.{c}")).otherwise(0) for c in cols}).drop(
+        "_pid", "_rn", "_before")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from infraflow.functions.sequence import ordered_neighbors, running_sums
+
 MODULE_PATH = r"^[^/]+/[^/]+/[^/]+/[^/]+/"
 
 
@@ -113,6 +115,44 @@ def merge_files(files: DataFrame, merges: DataFrame, branch_before: DataFrame |
             .select("repo", "path", "row.*", "merges"))
 
 
+#: The ticket in the name of a branch that the portal opened for a request.
+TICKET_BRANCH = r"^(?:infra|self-service)/([^-]*-[^-]*)-"
+
+
+def plan_callbacks(files: DataFrame, plan_results: DataFrame, requests: DataFrame) -> DataFrame:
+    """(seq, ts, change_id, jira_ticket_key, status): a row for each plan result that changes where its change stands.
+
+    A change has failed while the latest plan of any of its modules has, awaits approval once
+    all modules have passed, and is being planned until then.  Changes on branches of no known
+    ticket and results of directories that the change does not touch give no rows.
+
+    Each result changes by how many modules have failed and how many are planned.  The running
+    sums of these give the status before and after it, so a change with a large share of all
+    results spans several tasks.
+    """
+    branch = files.groupBy("change_id").agg(F.min_by("branch", F.struct("ts", "seq")).alias("branch"))
+    tickets = branch.select("change_id", F.regexp_extract("branch", TICKET_BRANCH, 1).alias("jira_ticket_key")).where(
+        "jira_ticket_key <> ''").join(requests.select("jira_ticket_key"), "jira_ticket_key", "left_semi")
+    owned = changed_modules(files).join(tickets, "change_id").select(
+        "change_id", "jira_ticket_key", F.size("modules").alias("n_modules"), F.explode("modules").alias("module"))
+    results = plan_results.select("change_id", F.col("directory").alias("module"), "ts", "seq",
+                                  F.when(F.col("exit_code") == 0, 0).otherwise(1).alias("failed")).join(owned, ["change_id", "module"])
+    plans = ordered_neighbors(results.withColumn("plan", F.struct("change_id", "module")), "plan", ["ts", "seq"], ["failed"])
+    moves = plans.select("seq", "ts", "change_id", "jira_ticket_key", "n_modules",
+                         (F.col("failed") - F.coalesce("prev_failed", F.lit(0))).alias("failing"),
+                         F.col("prev_failed").isNull().cast("int").alias("planned"))
+    levels = running_sums(moves, "change_id", ["ts", "seq"], ["failing", "planned"])
+
+    def status(failing, planned):
+        return (F.when(failing > 0, "plan_failed").when(planned == F.col("n_modules"), "awaiting_approval")
+                .otherwise("plan_running"))
+
+    failing_before, planned_before = F.col("total_failing") - F.col("failing"), F.col("total_planned") - F.col("planned")
+    now = status(F.col("total_failing"), F.col("total_planned"))
+    return levels.where((planned_before == 0) | (now != status(failing_before, planned_before))).select(
+        "seq", "ts", "change_id", "jira_ticket_key", now.alias("status"))
+
+
 MODULE_SOURCE = r'source *= *"([^"?]*)\?ref=([^"]*)"'
 RELEASE = r"^v(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)$"
 

@@ -13,7 +13,7 @@ from infraflow.operators import manifests as M
 from infraflow.operators import repo
 from infraflow.plans.common import raw
 from infraflow.plans.sqltext import PAYLOAD, get, string_list
-from infraflow.session import output_dir, run_dir, run_name
+from infraflow.session import batch_id, output_dir, run_dir, run_name
 from infraflow.sources.batches import stored
 from infraflow.sources.tables import write_snapshot
 
@@ -293,6 +293,48 @@ SELECT repo, path, content, branch, change_id, point[1] AS merged_at, merges FRO
 """
 
 
+def ci_status_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status callbacks that plan results owe the portal, so that requests follow their pull requests.
+
+    Callbacks that no earlier run stored are appended to the callback log, in its columns.
+    """
+    found = repo.plan_callbacks(raw(spark, data_dir, "changed_files"), raw(spark, data_dir, "plan_results"), _requests(spark, data_dir))
+    path = run_dir(spark, "plan_callbacks", data_dir)
+    write_snapshot(found, path)
+    found = spark.read.parquet(path)
+    log = found.select(*[F.col(f.name) if f.name in found.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in raw(spark, data_dir, "status_callbacks").schema])
+    root = output_dir(spark, run_name("status_callbacks_appended/ci", data_dir))
+    known = stored(spark, root)
+    new = log if known is None else log.join(known.select("seq"), "seq", "left_anti")
+    if not new.isEmpty():
+        write_snapshot(new, f"{root}/batch={batch_id(new)}")
+    return found
+
+
+CI_STATUS_CALLBACKS_SQL = f"""
+WITH {_MODULES_CTE}, tickets AS (
+  SELECT change_id, regexp_extract(arg_min(branch, (ts, seq)), '^(infra|self-service)/([^-]*-[^-]*)-', 2) AS jira_ticket_key
+  FROM changed_files GROUP BY 1
+), modules AS (
+  SELECT change_id, module, jira_ticket_key, count(*) OVER (PARTITION BY change_id) AS n_modules
+  FROM (SELECT DISTINCT change_id, module FROM m) JOIN tickets USING (change_id)
+  WHERE jira_ticket_key IN (SELECT jira_ticket_key FROM infra_requests)
+), results AS (
+  SELECT p.*, jira_ticket_key, n_modules FROM plan_results p JOIN modules m ON m.change_id = p.change_id AND m.module = p.directory
+), so_far AS (
+  SELECT r.seq, b.directory, arg_max(coalesce(b.exit_code, 1), (b.ts, b.seq)) AS exit_code
+  FROM results r JOIN results b ON b.change_id = r.change_id AND (b.ts, b.seq) <= (r.ts, r.seq) GROUP BY 1, 2
+), counted AS (SELECT seq, count_if(exit_code <> 0) AS failing, count(*) AS planned FROM so_far GROUP BY 1),
+standing AS (
+  SELECT seq, ts, change_id, jira_ticket_key,
+    CASE WHEN failing > 0 THEN 'plan_failed' WHEN planned = n_modules THEN 'awaiting_approval' ELSE 'plan_running' END AS status
+  FROM results JOIN counted USING (seq)
+)
+SELECT * FROM standing QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY change_id ORDER BY ts, seq)
+"""
+
+
 def module_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The module version that each configuration file on the main branch pins, and how far it is behind."""
     return repo.module_versions(merge_ready_changes(spark, data_dir))

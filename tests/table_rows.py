@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import os
 
+from infraflow.sources.tables import SCHEMAS
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -43,3 +45,11 @@ def duckdb_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
     out = con.execute(sql).fetchall()
     con.close()
     return sorted((tuple(_norm(x) for x in r) for r in out), key=repr)
+
+
+def stored_folder(spark, path, **tables) -> str:
+    """A folder of tables made from the given rows."""
+    for name, rows in tables.items():
+        df = spark.createDataFrame(rows, SCHEMAS[name]) if isinstance(rows, list) else rows
+        df.write.mode("overwrite").parquet(f"{path}/{name}.parquet")
+    return str(path)

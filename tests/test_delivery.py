@@ -12,6 +12,7 @@ from infraflow.operators import delivery, repo
 from infraflow.plans import callbacks as jobs
 from infraflow.plans import fleet_changes, intake, outputs, requests, services
 from infraflow.sources.tables import SCHEMAS
+from table_rows import stored_folder
 
 START = dt.datetime(2025, 1, 30, tzinfo=dt.timezone.utc)
 STATUSES = ["pending", "provisioning", "deployed", "failed", "failed", "plan_failed", "no such status"]
@@ -77,13 +78,6 @@ def test_delivery_performance(log):
         assert r.mean_restore_seconds == (pytest.approx(sum(own) / len(own)) if own else None)
 
 
-def stored_folder(spark, path, **tables) -> str:
-    for name, rows in tables.items():
-        df = spark.createDataFrame(rows, SCHEMAS[name]) if isinstance(rows, list) else rows
-        df.write.mode("overwrite").parquet(f"{path}/{name}.parquet")
-    return str(path)
-
-
 def test_audit_trail_of_a_growing_log(spark, tmp_path):
     """Each stored event and each callback comes back once, before and after the log has grown, and reruns append nothing."""
     rows = sorted(invented_callbacks(random.Random(9), 200), key=lambda r: r[1])

@@ -11,7 +11,8 @@ from infraflow.plans import intake
 from infraflow.plans.fleet_changes import initiate_cluster_upgrades, initiate_gitops_onboardings
 from infraflow.session import output_dir, run_name
 from infraflow.sources.tables import SCHEMAS
-from test_delivery import START, stored_folder
+from table_rows import stored_folder
+from test_delivery import START
 
 
 def row(spark, table: str, **values) -> tuple:
