@@ -40,13 +40,16 @@ def unit_hash(*cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols, F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
 
-def class_sample(df: DataFrame, label: str, key: Column, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of every label (all of them where there are fewer), the same on each run."""
+def class_sample(df: DataFrame, label: str, key: Column, per_class: int, weight: Column | None = None) -> DataFrame:
+    """About ``per_class`` rows of every label (all of them where there are fewer), the same on each run.
+
+    A row's chance to be drawn is multiplied by its ``weight``.
+    """
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     share = F.lit(0.0)
     for value, n in counts.items():
-        share = F.when(F.col(label) == F.lit(value), min(1.0, per_class / n)).otherwise(share)
-    return df.where(unit_hash(key) < share)
+        share = F.when(F.col(label) == F.lit(value), per_class / n).otherwise(share)
+    return df.where(unit_hash(key) < (share if weight is None else share * weight))
 
 
 def texts_of(batch: pa.RecordBatch, column: int = 1) -> list[str]:

@@ -7,12 +7,14 @@ ending, inside which they are as likely as they are frequent in the whole corpus
 every word has a probability.  The state runs on from window to window up to a
 document's end.
 
-The network is mixed with counts of which word or ending follows which, taken from
-every text that is learned from, however long; so all of them shape the score.
+The network starts on a small sample.  Then every task goes on training with all of its
+texts, however long, and the tasks' weights are averaged.  The network is mixed with
+counts of which word or ending follows which, taken from the same texts.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 import zlib
 from collections import Counter
@@ -35,6 +37,10 @@ ENTRIES = HEAD + TAIL_CLASSES
 #: Words whose counts every worker knows; longer words are never among them.
 KNOWN_WORDS, KNOWN_BYTES = 1 << 16, 64
 UNITS, INPUTS, STEPS = 24, 16, 32
+#: Learning rate on the executors, after the start on the sample.
+LATER_RATE = 0.004
+#: Weights are added up as whole numbers of this fraction, once for each so many words learned from.
+WEIGHT_UNIT, WEIGHED_WORDS = 1 << 20, 4096
 LOG10 = math.log(10)
 #: Stands for a document itself among its words; no word holds a blank.
 ROW = b" "
@@ -230,14 +236,18 @@ def new_weights(counts: np.ndarray, tails: np.ndarray, seed: int = 3) -> dict[st
     return w
 
 
-def fit(model: LanguageModel, documents: list[np.ndarray], lanes: int = 64, rounds: int = 2, rate: float = 0.01) -> None:
-    """Truncated backpropagation through windows of ``STEPS`` words; the state runs on between windows."""
+def fit(model: LanguageModel, documents: list[np.ndarray], lanes: int = 64, rounds: int = 2, rate: float = 0.01,
+        adam: Adam | None = None) -> None:
+    """Truncated backpropagation through windows of ``STEPS`` words; the state runs on between windows.
+
+    The rate falls to a tenth of ``rate``.  An optimiser given as ``adam`` goes on at its own rate.
+    """
     stream = np.concatenate([*documents, np.empty(0, np.int32)])
     length = len(stream) // lanes
     if length < 2:
         return
     grid = stream[:length * lanes].reshape(lanes, length).T
-    adam = Adam(model.weights, rate)
+    falls, adam = adam is None, adam or Adam(model.weights, rate)
     w = model.weights
     for turn in range(rounds):
         state = np.zeros((lanes, UNITS), np.float32)
@@ -254,29 +264,74 @@ def fit(model: LanguageModel, documents: list[np.ndarray], lanes: int = 64, roun
             entries = model.entry[before.ravel()]
             by_entry = np.stack([np.bincount(entries, c, HEAD + TAIL_CLASSES) for c in d_gates.reshape(-1, 3 * UNITS).T], axis=1)
             g |= {"in": w["entry"].T @ by_entry, "bias": by_entry.sum(axis=0), "entry": by_entry @ w["in"].T}
-            adam.rate = rate * (1 - (turn + lo / length) / rounds * 0.9)
+            if falls:
+                adam.rate = rate * (1 - (turn + lo / length) / rounds * 0.9)
             adam.step({k: (v / target.size * 10).astype(np.float32) for k, v in g.items()})
 
 
-def count_followers(docs: DataFrame, shared, text_col: str = "text") -> np.ndarray:
-    """How often each entry follows each other one in all texts; a text starts and ends with entry 0."""
+class Learner:
+    """Goes on training a copy of a model on the texts of one task, in chunks of bounded size."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = shared.value, np.zeros(ENTRIES * ENTRIES, np.int64)
+    def __init__(self, model: LanguageModel, chunk: int = 500_000):
+        self.model, self.chunk = copy.copy(model), chunk
+        self.model.weights = {k: v.copy() for k, v in model.weights.items()}
+        self.adam = Adam(self.model.weights, LATER_RATE)
+        self.held: list[np.ndarray] = []
+        self.n_held = self.n_learned = 0
+
+    def add(self, documents: list[np.ndarray]) -> None:
+        for document in documents:
+            self.held.append(document)
+            self.n_held += len(document)
+            if self.n_held >= self.chunk:
+                self.learn()
+
+    def learn(self) -> None:
+        """Learn from what is held; the fewer words, the fewer are read side by side."""
+        fit(self.model, self.held, lanes=int(np.clip(self.n_held // (4 * STEPS), 1, 256)), rounds=1, adam=self.adam)
+        self.n_learned += self.n_held
+        self.held, self.n_held = [], 0
+
+
+def learn_everywhere(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """What all texts teach: how often each entry follows each other one, and the network's weights.
+
+    Every task goes on from the model's weights with all of its texts; the result is the mean
+    over the tasks by the number of words.  Sums are of whole numbers, so their order does not
+    matter, and they are made on the executors.  A text starts and ends with entry 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    n_pairs = ENTRIES * ENTRIES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, seen = Learner(shared.value), np.zeros(n_pairs, np.int64)
         for batch in batches:
             texts = texts_of(batch, 0)
             for lo in range(0, len(texts), 512):
+                codes = [shared.value.encode(t) for t in texts[lo:lo + 512]]
+                learner.add(codes)
                 # Each text ends with code 0, which is also what stands before the next one.
-                entries = model.entry[np.concatenate([[0], *map(model.encode, texts[lo:lo + 512])]).astype(np.int32)]
+                entries = shared.value.entry[np.concatenate([[0], *codes]).astype(np.int32)]
                 pairs, n = np.unique(entries[:-1] * ENTRIES + entries[1:], return_counts=True)
                 seen[pairs] += n
+        learner.learn()
         at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], names=["pair", "n"])
-
-    found = docs.select(text_col).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(ENTRIES * ENTRIES)
-    out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return out.reshape(ENTRIES, ENTRIES)
+        weight = -(-learner.n_learned // WEIGHED_WORDS)
+        flat = np.concatenate([w.ravel() for w in learner.model.weights.values()]).astype(np.float64)
+        sums = np.append(np.rint(flat * WEIGHT_UNIT).astype(np.int64) * weight, weight)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, n_pairs + np.arange(len(sums))).astype(np.int32)),
+                                          pa.array(np.append(seen[at], sums))], names=["at", "n"])
+
+    found = docs.select(text_col).mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(n_pairs + sum(w.size for w in model.weights.values()) + 1)
+    out[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    weights, at = model.weights, n_pairs
+    if out[-1]:
+        weights = {}
+        for name, w in model.weights.items():
+            weights[name] = (out[at:at + w.size] / out[-1] / WEIGHT_UNIT).astype(np.float32).reshape(w.shape)
+            at += w.size
+    return out[:n_pairs].reshape(ENTRIES, ENTRIES), weights
 
 
 def mix(model: LanguageModel, followers: np.ndarray, kept_back: list[np.ndarray]) -> None:
@@ -311,10 +366,11 @@ def _network_alone(model: LanguageModel, codes: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_chars: int = 4_000_000,
           piece_chars: int = 50_000) -> LanguageModel:
-    """Words and their order counted in all ``docs``, and a network fitted on about ``sample_chars`` characters of them.
+    """Words, their order and a network, all learned from the whole texts of all ``docs``.
 
-    ``counts`` are the word counts of the same documents.  The network reads long texts
-    in pieces of ``piece_chars``, each drawn by itself.
+    ``counts`` are the word counts of the same documents.  The network starts on about
+    ``sample_chars`` characters, drawn in pieces of at most ``piece_chars``, and then
+    learns from every text on the executors.
     """
     n_docs, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
     top = sorted(frequent_words(counts, KNOWN_WORDS - 1).collect(), key=lambda r: (-r["n"], r["word"]))
@@ -348,7 +404,10 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     sample = [np.asarray(c, np.int32) for c in rows["codes"]]
     back = len(sample) // 20
     fit(model, sample[back:])
-    mix(model, count_followers(docs, shared, text_col), sample[:back])
+    followers, weights = learn_everywhere(docs, model, text_col)
+    # The share is judged before the network has seen the texts kept back.
+    mix(model, followers, sample[:back])
+    model.weights = weights
     return model
 
 

@@ -170,6 +170,7 @@ def summed(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def fit(texts: list[str], labels: np.ndarray, picks: int = 12_000, batch: int = 64, seed: int = 5) -> ToxicityModel:
     """Train on labelled texts: each round takes every text's most toxic window so far, then learns from those.
 
+    The first round takes the windows with the words that toxic texts have more often than others.
     There are five to thirty rounds, more the fewer texts there are, for about ``picks`` windows in all.
     """
     model = new_model(seed)
@@ -189,8 +190,10 @@ def fit(texts: list[str], labels: np.ndarray, picks: int = 12_000, batch: int =
     w = model.weights
     adam = Adam(w, 0.01)
     rng = np.random.default_rng(seed)
-    for _ in range(int(np.clip(picks / len(texts), 5, 30))):
-        logits = model.window_logits(rows, np.append(model.inputs(words), np.zeros((1, INPUTS), np.float32), axis=0))
+    for turn in range(int(np.clip(picks / len(texts), 5, 30))):
+        vectors = np.append(model.inputs(words), np.zeros((1, INPUTS), np.float32), axis=0)
+        # An untrained network cannot tell which window of a long text counts, but the words' first input can.
+        logits = model.window_logits(rows, vectors) if turn else vectors[:, 0][rows].max(axis=1)
         order = np.lexsort((-logits, doc))
         best = order[np.append(True, np.diff(doc[order]) > 0)]
         other = rng.permutation(np.flatnonzero(labels[doc] == 0))[:len(best) // 2]
@@ -268,16 +271,19 @@ class Scorer:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          rows_per_class: int = 1500, longest_text: int = 6_000) -> ToxicityModel:
-    """Fit on about ``rows_per_class`` toxic and as many other documents, of at most ``longest_text`` characters.
+          rows_per_class: int = 1500, usual_text: int = 6_000) -> ToxicityModel:
+    """Fit on whole texts of about ``rows_per_class`` toxic and as many other documents.
 
+    The longer a text of more than ``usual_text`` characters is, the more seldom it is drawn, so the
+    sample holds about ``rows_per_class * usual_text`` characters a class at most, whatever the lengths.
     The two bounds hold for training alone; rows without id, text or label are left out.
     A fifth of the rows is kept back to turn logits into probabilities.
     """
     known = labels.select(F.col(id_col).alias("known"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest_text)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = rows.join(known.dropDuplicates(["known"]), F.col("id") == F.col("known"))
-    sample = class_sample(rows.drop("known"), "label", F.col("id"), rows_per_class)
+    sample = class_sample(rows.drop("known"), "label", F.col("id"), rows_per_class,
+                          F.lit(float(usual_text)) / F.greatest(F.length("text"), F.lit(usual_text)))
     got = sample.select("text", "label", unit_hash(F.col("id"), F.lit("part")).alias("part")).toPandas()
     got = got.sort_values(["part", "text"], kind="stable")
     texts, y = got["text"].tolist(), got["label"].to_numpy(np.int64)

@@ -295,6 +295,23 @@ def test_toxic_words_are_learned():
     assert np.isfinite(logits).all() and ((logits[:-1] > 0) == labels[300:]).mean() > 0.95
 
 
+def test_toxicity_is_learned_from_long_texts_alone(spark):
+    """Invented texts of over 6,000 characters; the made-up word "grobnik" stands for abuse."""
+    rng = random.Random(11)
+    known = invented(rng, 300).split()
+    rows = []
+    for i in range(120):
+        words = rng.choices(known, k=1500)
+        if i % 2:
+            words[rng.randrange(1500)] = "grobnik"
+        rows.append((i, " ".join(words), i % 2))
+    assert min(len(r[1]) for r in rows) > 6000
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.where("doc_id < 90").drop("toxic"), frame.drop("text"))
+    score = model.probability(toxicity.Scorer(model).logits([r[1] for r in rows[90:]]))
+    assert ((score > 0.5) == [r[2] for r in rows[90:]]).mean() > 0.9
+
+
 def test_text_without_blanks_is_scored_to_its_end():
     """Invented text in one piece: every part of it counts."""
     text = "".join(chr(0x4E00 + i) for i in range(300))
@@ -328,7 +345,7 @@ def test_likelihood_does_not_depend_on_neighbours():
 
 
 def test_word_order_is_learned_from_every_text(spark):
-    """Invented words whose order stands only in one long text, which the network does not get to read."""
+    """Invented words whose order stands only in one long text, outside the sample on which the network starts."""
     rng = random.Random(3)
     words = [f"{a}{b}" for a in "bcdfgh" for b in "aeiou"]
     mixed = [(i, " ".join(rng.choices(words, k=50))) for i in range(40)]
@@ -341,6 +358,30 @@ def test_word_order_is_learned_from_every_text(spark):
     assert np.allclose(follows.sum(axis=1), 1, atol=1e-3)
 
 
+def test_the_network_learns_from_all_tasks(spark):
+    """The weights are the mean of what each task makes of its texts, and suit texts of every task better than before."""
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in "bcdfgh" for b in "aeiou"]
+    halves = [[" ".join(order * 400) for _ in range(3)] for order in (rng.sample(words, 30), rng.sample(words, 30))]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(sum(halves, []))], "doc_id long, text string")
+    start = lm_score.train(frame.limit(0), lm_score.count_words(frame), sample_chars=0)
+    _, weights = lm_score.learn_everywhere(frame.repartitionByRange(2, "doc_id").sortWithinPartitions("doc_id"), start)
+    own = []
+    for texts_ in halves:
+        learner = lm_score.Learner(start)
+        learner.add([start.encode(t) for t in texts_])
+        learner.learn()
+        own.append(learner.model.weights)
+    for name, w in weights.items():
+        assert np.allclose(w, (own[0][name] + own[1][name]) / 2, atol=1e-4)
+    encoded = [start.encode(half[0]) for half in halves]
+    start.follows = None
+    before = start.score(encoded)
+    start.weights = weights
+    assert (start.score(encoded) > before).all()
+    assert lm_score.learn_everywhere(frame.limit(0), start)[1] is start.weights
+
+
 def test_digest_of_nothing(spark):
     """An empty document has the digest of no bytes."""
     frame = spark.createDataFrame([(1, None)], "doc_id long, text string")
