@@ -281,10 +281,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = labels.select(F.col(id_col).alias("known"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    rows = rows.join(known.dropDuplicates(["known"]), F.col("id") == F.col("known"))
-    sample = class_sample(rows.drop("known"), "label", F.col("id"), rows_per_class,
-                          F.lit(float(usual_text)) / F.greatest(F.length("text"), F.lit(usual_text)))
-    got = sample.select("text", "label", unit_hash(F.col("id"), F.lit("part")).alias("part")).toPandas()
+    # Lengths meet all labels; texts only the drawn ids, about twice ``rows_per_class`` of them.
+    sizes = rows.select("id", F.length("text").alias("size")).join(known.dropDuplicates(["known"]), F.col("id") == F.col("known"))
+    sample = class_sample(sizes, "label", F.col("id"), rows_per_class,
+                          F.lit(float(usual_text)) / F.greatest("size", F.lit(usual_text)))
+    drawn = F.broadcast(sample.select("known", "label").distinct())
+    got = rows.join(drawn, F.col("id") == F.col("known")).select(
+        "text", "label", unit_hash(F.col("id"), F.lit("part")).alias("part")).toPandas()
     got = got.sort_values(["part", "text"], kind="stable")
     texts, y = got["text"].tolist(), got["label"].to_numpy(np.int64)
     back = len(y) // 5 if len(y) >= 50 else 0
