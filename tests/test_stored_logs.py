@@ -22,3 +22,17 @@ def test_forms(spark, tmp_path):
     forms = [row(spark, "request_forms", seq=i, ts=START, request_type="vpc", payload=json.dumps({"n": i % 5})) for i in range(10)]
     got = ingestion.form_intake_stream(spark, stored_folder(spark, tmp_path, request_forms=forms)).collect()
     assert sorted(r.payload for r in got) == [json.dumps({"n": n}) for n in range(5)]
+
+
+def test_issues(spark, tmp_path):
+    """Invented deliveries, signed with the secret of the test tables."""
+    def hook(seq: int) -> tuple:
+        fields = {"customfield_10100": {"value": "vpc"}, "customfield_10129": f"net-{seq}", "customfield_10140": "g"}
+        body = json.dumps({"webhookEvent": "jira:issue_created", "issue": {"key": f"OPS-{seq}", "fields": fields}})
+        signature = hmac.new(intake.FIXTURE_SECRET.encode(), body.encode(), hashlib.sha256).hexdigest()
+        return row(spark, "issue_webhooks", seq=seq, ts=START, body=body, signature=signature)
+
+    folder = stored_folder(spark, tmp_path, issue_webhooks=[hook(i) for i in range(1, 9)], infra_requests=[], team_accounts=[])
+    streamed = ingestion.ingest_webhook_stream(spark, folder).collect()
+    assert sorted(r.jira_ticket_key for r in streamed) == sorted(r.jira_ticket_key for r in ingestion.ingest_issue_webhooks(spark, folder).collect())
+    assert len(streamed) == 8
