@@ -36,3 +36,18 @@ def test_issues(spark, tmp_path):
     streamed = ingestion.ingest_webhook_stream(spark, folder).collect()
     assert sorted(r.jira_ticket_key for r in streamed) == sorted(r.jira_ticket_key for r in ingestion.ingest_issue_webhooks(spark, folder).collect())
     assert len(streamed) == 8
+
+
+def callbacks_folder(spark, path) -> str:
+    """Two tickets; eight callbacks, the last of each ticket late."""
+    requests = [row(spark, "infra_requests", id=i, jira_ticket_key=f"INFRA-{i}", request_type="vpc", status="pending", requester_email="a@x")
+                for i in (0, 1)]
+    statuses = ["plan_running", "provisioning", "deployed", "failed"]
+    callbacks = [row(spark, "status_callbacks", seq=i, ts=START + dt.timedelta(hours=i if i < 6 else 0), jira_ticket_key=f"INFRA-{i % 2}",
+                     status=statuses[i // 2]) for i in range(8)]
+    return stored_folder(spark, path, infra_requests=requests, status_callbacks=callbacks)
+
+
+def test_live_counts(spark, tmp_path):
+    got = live.live_stats(spark, callbacks_folder(spark, tmp_path)).collect()
+    assert {tuple(r) for r in got} == {("all", "", 2, 2, 0, 0), ("request_type", "vpc", 2, 2, 0, 0)}
