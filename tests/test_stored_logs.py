@@ -51,3 +51,8 @@ def callbacks_folder(spark, path) -> str:
 def test_live_counts(spark, tmp_path):
     got = live.live_stats(spark, callbacks_folder(spark, tmp_path)).collect()
     assert {tuple(r) for r in got} == {("all", "", 2, 2, 0, 0), ("request_type", "vpc", 2, 2, 0, 0)}
+
+
+def test_notifications(spark, tmp_path):
+    got = live.notifications(spark, callbacks_folder(spark, tmp_path)).collect()
+    assert {(r.seq, r.recipient, r.severity) for r in got} == {(i, "a@x", "error" if i > 5 else "info") for i in range(8)} and len(got) == 8
