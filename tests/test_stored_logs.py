@@ -56,3 +56,10 @@ def test_live_counts(spark, tmp_path):
 def test_notifications(spark, tmp_path):
     got = live.notifications(spark, callbacks_folder(spark, tmp_path)).collect()
     assert {(r.seq, r.recipient, r.severity) for r in got} == {(i, "a@x", "error" if i > 5 else "info") for i in range(8)} and len(got) == 8
+
+
+def test_status_messages(spark, tmp_path):
+    got = live.status_feed(spark, callbacks_folder(spark, tmp_path)).collect()
+    steps = ["pending", "plan_running", "provisioning", "deployed", "failed"]
+    assert sorted((r.seq, r.outcome, r.old_status, r.new_status) for r in got) == [
+        (i, "late" if i > 5 else "applied", steps[i // 2], steps[i // 2 + 1]) for i in range(8)]
