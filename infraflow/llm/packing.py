@@ -11,25 +11,28 @@ from __future__ import annotations
 
 import heapq
 import os
-import struct
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from infraflow.llm.common import table, texts_of, written
+from infraflow.llm.common import table, written
 
-#: Limits of the two word caches of a worker process, about 200 MB each.
-CACHED_PARTS, CACHED_STEMS = 800_000, 1_000_000
+#: Words whose ids a worker process keeps, and words tokenised in one call.
+KNOWN_WORDS, LEARNED_AT_ONCE = 1_000_000, 4096
+#: Bytes of text encoded together.
+BYTES_AT_ONCE = 16 << 20
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, with the ids of known words kept.
+    """Token ids of texts, with the ids of known words kept.
 
     The vocabulary ends every token at white space, so a text's ids are those of
     its blank-separated parts one after the other.
@@ -40,39 +43,51 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def _split(self, part: str) -> tuple[str, str]:
-        """A part as (stem, one closing comma or stop), where that leaves its ids the same."""
-        body, end = (part[:-1], part[-1]) if part[-1:] in (",", ".") else (part, "")
-        if body.isalpha() and "Σ" not in body:
-            return body.lower(), end
-        return part, ""
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.parts
-        found = [list(map(known.get, s)) for s in split]
-        new = {part for s, ids in zip(split, found) if None in ids for part, own in zip(s, ids) if own is None}
-        if new:
-            if len(known) + len(new) > CACHED_PARTS:
-                self.parts = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.sizes = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+        self._learn(pa.array(["", ",", "."]))
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, sizes = array("I"), []
+        for lo in range(0, len(words), LEARNED_AT_ONCE):
+            for got in self.tokenizer.encode_batch_fast(words[lo:lo + LEARNED_AT_ONCE].to_pylist(), add_special_tokens=False):
+                own = got.ids
+                ids.extend(own)
+                sizes.append(len(own))
+        self.known = pa.concat_arrays([self.known, words])
+        self.ids = np.append(self.ids, np.frombuffer(ids, np.uint32))
+        self.sizes = np.append(self.sizes, np.array(sizes, np.int64))
+
+    def _rows(self, parts: pa.Array) -> np.ndarray:
+        """Two known words for each part: its own, and one closing comma or stop where that leaves the ids the same."""
+        comma, stop = pc.ends_with(parts, ","), pc.ends_with(parts, ".")
+        body = pc.if_else(pc.or_(comma, stop), pc.utf8_slice_codeunits(parts, 0, -1), parts)
+        # The capital dotted I has two characters in lower case.
+        plain = pc.and_not(pc.utf8_is_alpha(body), pc.match_substring(body, "\u0130"))
+        words = pc.if_else(plain, pc.utf8_lower(body), parts).dictionary_encode()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, value_set=self.known)))
+        if len(new):
+            if len(self.known) + len(new) > KNOWN_WORDS:
+                self._forget()
+                new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, value_set=self.known)))
             self._learn(new)
-            found = [[self.parts[p] if own is None else own for p, own in zip(s, ids)] if None in ids else ids
-                     for s, ids in zip(split, found)]
-        return [b"".join(ids) for ids in found]
-
-    def _learn(self, new: set[str]) -> None:
-        if len(self.stems) > CACHED_STEMS:
-            self.stems = {}
-        pieces = [(part, *self._split(part)) for part in new]
-        unknown = list({stem for _, *both in pieces for stem in both if stem not in self.stems})
-        for stem, got in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            ids = got.ids
-            self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
-        for part, stem, end in pieces:
-            self.parts[part] = self.stems[stem] + self.stems[end]
+        own = pc.index_in(words.dictionary, value_set=self.known).to_numpy()[words.indices.to_numpy()]
+        closing = pc.if_else(plain, pc.if_else(comma, 1, pc.if_else(stop, 2, 0)), 0).to_numpy()
+        return np.stack([own, closing], axis=1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and where each text's begin, with the end of the last."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        parts = split.flatten().cast(pa.string()).dictionary_encode()
+        at = self._rows(parts.dictionary)[parts.indices.to_numpy()].ravel()
+        sizes = self.sizes[at]
+        ends = np.append(0, np.cumsum(sizes))
+        first = np.cumsum(self.sizes) - self.sizes
+        # Each word's ids are copied from where they stand among those of the known words.
+        source = np.repeat(first[at] - ends[:-1], sizes) + np.arange(ends[-1])
+        return self.ids[source], ends[2 * split.offsets.to_numpy()]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -85,6 +100,13 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def runs_of_bytes(texts: pa.Array, limit: int) -> list[tuple[int, int]]:
+    """Neighbouring texts, as (first, end), that have about ``limit`` bytes together or are one longer text."""
+    size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(size // limit)) + 1, [len(texts)]]).tolist()
+    return list(zip(edges, edges[1:]))
+
+
 def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:
     """Patterns (count, [(length, copies), ...]) that hold every length as often as the histogram says.
 
@@ -161,11 +183,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int
         encode, task, seen = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, ids = [], batch.column(0)
-            texts = texts_of(batch)
-            for lo in range(0, len(texts), 256):
-                for i, data in enumerate(encode(texts[lo:lo + 256]), lo):
-                    data += end
+            rows, ids, texts = [], batch.column(0), pc.fill_null(batch.column(1), "")
+            for lo, hi in runs_of_bytes(texts, BYTES_AT_ONCE):
+                tokens, edges = encode(texts.slice(lo, hi - lo))
+                for i in range(lo, hi):
+                    data = tokens[edges[i - lo]:edges[i - lo + 1]].tobytes() + end
                     n = len(data) // 4
                     for start in range(0, n, capacity):
                         length = min(capacity, n - start)

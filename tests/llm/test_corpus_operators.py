@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -193,6 +194,19 @@ def test_packing_keeps_every_token(docs, texts):
         assert end <= 512
 
 
+def test_texts_encoded_together_keep_their_ids(monkeypatch):
+    """Invented texts with odd signs; the words known so far are forgotten between and within calls."""
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 12)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    odd = ["", "\n\n a  b\n", "\u0130stanbul \u03a3\u03b1\u03c2 \u0391\u03a3. x,y.", "'tis don't.", "a\x01b \x1c c\td", "\ud55c\uad6d\uc5b4, 12.", "e\u0301 \u00c9. ,", " "]
+    for texts in (odd, odd[::-1], ["one word, One. one"], []):
+        ids, edges = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [
+            encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    sizes = [0, 3, 30, 2, 2, 0, 9]
+    assert [i for a, b in packing.runs_of_bytes(pa.array(["x" * n for n in sizes]), 10) for i in range(a, b)] == list(range(7))
+
+
 def test_patterns_hold_every_length():
     rng = random.Random(2)
     histogram = Counter(rng.randint(1, 100) for _ in range(3000))
