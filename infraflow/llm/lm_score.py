@@ -37,6 +37,8 @@ ENTRIES = HEAD + TAIL_CLASSES
 #: Words whose counts every worker knows; longer words are never among them.
 KNOWN_WORDS, KNOWN_BYTES = 1 << 16, 64
 UNITS, INPUTS, STEPS = 24, 16, 32
+#: Words whose classes are scored at once, so that the scores stay in a core's cache.
+BLOCK = 1024
 #: Learning rate on the executors, after the start on the sample.
 LATER_RATE = 0.004
 #: Weights are added up as whole numbers of this fraction, once for each so many words learned from.
@@ -99,6 +101,23 @@ def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
     return short.where(step >= lowest) if lowest is not None else short.where(F.lit(False))
 
 
+def log_softmax_at(scores: np.ndarray, chosen: np.ndarray, gradient: bool) -> np.ndarray:
+    """Natural log of the chance of each column's ``chosen`` row, for ``scores`` (choices, columns).
+
+    Works inside ``scores``, which hold the gradient of minus the result afterwards if it is asked for.
+    Choices lie along the first axis, so that maxima and sums run over whole rows.
+    """
+    at = np.arange(scores.shape[1])
+    scores -= scores.max(axis=0)
+    own = scores[chosen, at]
+    np.exp(scores, out=scores)
+    sums = scores.sum(axis=0)
+    if gradient:
+        scores /= sums
+        scores[chosen, at] -= 1
+    return own - np.log(sums)
+
+
 @dataclass
 class LanguageModel:
     """Word statistics and network weights; arrays over codes are built from them."""
@@ -122,7 +141,7 @@ class LanguageModel:
         tails[KNOWN_WORDS:] = np.arange(TAIL_CLASSES)
         at = np.arange(size)
         self.entry = np.where(at < HEAD, at, HEAD + tails)
-        self.group = np.where(at < HEAD, at // CLASS_WORDS, HEAD_CLASSES + tails)
+        self.group = np.where(at < HEAD, at // CLASS_WORDS, HEAD_CLASSES + tails).astype(np.uint8)
         # log10 of each frequent word's count; that of other words is joined to the documents later.
         self.log_count = np.zeros(size)
         self.log_count[:len(self.counts)] = np.log10(self.counts + 0.1)
@@ -136,43 +155,43 @@ class LanguageModel:
     def window(self, before: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
         """States after reading ``before`` (steps, rows); the end of a document clears the state."""
         w = self.weights
-        gates = (w["entry"] @ w["in"] + w["bias"])[self.entry[before]]
+        gates = np.take(w["entry"] @ w["in"] + w["bias"], self.entry[before], axis=0)
         return gru_forward(gates, state, w["recur"], (before != 0).astype(np.float32), tape)
 
     def log_probability(self, states: np.ndarray, target: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """log10 of each target's probability, for states (n, units); without the counts of rare words."""
-        w, group = self.weights, self.group[target]
-        scores = states @ w["class"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        odds = np.exp(scores)
-        sums = odds.sum(axis=1)
-        at = np.arange(len(target))
-        out = (scores[at, group] - np.log(sums)) / LOG10 + self.log_tail[target]
-        if gradients is not None:
-            d = odds / sums[:, None]
-            d[at, group] -= 1
-            gradients |= {"class": states.T @ d, "class_bias": d.sum(axis=0), "word": np.zeros_like(w["word"]),
-                          "word_bias": np.zeros_like(w["word_bias"]), "states": d @ w["class"].T}
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(HEAD_CLASSES + 1))
-        for k in range(HEAD_CLASSES):
-            rows = order[edges[k]:edges[k + 1]]
-            if not len(rows):
-                continue
-            own, slot = states[rows], target[rows] % CLASS_WORDS
-            scores = own @ w["word"][k] + w["word_bias"][k]
-            scores -= scores.max(axis=1, keepdims=True)
-            odds = np.exp(scores)
-            sums = odds.sum(axis=1)
-            at = np.arange(len(rows))
-            out[rows] += (scores[at, slot] - np.log(sums)) / LOG10
-            if gradients is not None:
-                d = odds / sums[:, None]
-                d[at, slot] -= 1
-                gradients["word"][k] = own.T @ d
-                gradients["word_bias"][k] = d.sum(axis=0)
-                gradients["states"][rows] += d @ w["word"][k].T
-        return out
+        w, learning = self.weights, gradients is not None
+        # Sorted by class, the frequent words come first and those of one class stand together.
+        order = np.argsort(self.group[target], kind="stable")
+        own, target = np.take(states, order, axis=0), target[order]
+        group = self.group[target]
+        likely, d_own = np.empty(len(target), np.float32), np.empty_like(own)
+        if learning:
+            gradients |= {k: np.zeros_like(w[k]) for k in ("class", "class_bias", "word", "word_bias")}
+        for lo in range(0, len(target), BLOCK):
+            at = slice(lo, lo + BLOCK)
+            scores = w["class"].T @ own[at].T
+            scores += w["class_bias"][:, None]
+            likely[at] = log_softmax_at(scores, group[at], learning)
+            if learning:
+                gradients["class"] += (scores @ own[at]).T
+                gradients["class_bias"] += scores.sum(axis=1)
+                d_own[at] = scores.T @ w["class"].T
+        edges = np.searchsorted(group, np.arange(HEAD_CLASSES + 1))
+        spans = [(k, slice(edges[k], edges[k + 1])) for k in range(HEAD_CLASSES) if edges[k] < edges[k + 1]]
+        scores = np.empty((CLASS_WORDS, edges[-1]), np.float32)
+        for k, at in spans:
+            np.add(w["word"][k].T @ own[at].T, w["word_bias"][k][:, None], out=scores[:, at])
+        likely[:edges[-1]] += log_softmax_at(scores, target[:edges[-1]] % CLASS_WORDS, learning)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        if learning:
+            for k, at in spans:
+                gradients["word"][k] = (scores[:, at] @ own[at]).T
+                gradients["word_bias"][k] = scores[:, at].sum(axis=1)
+                d_own[at] += scores[:, at].T @ w["word"][k].T
+            gradients["states"] = np.take(d_own, back, axis=0)
+        return (likely / LOG10 + self.log_tail[target])[back]
 
     def mixed(self, network: np.ndarray, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The network's log10 probabilities of ``target`` mixed with those by the word before."""
@@ -261,9 +280,9 @@ def fit(model: LanguageModel, documents: list[np.ndarray], lanes: int = 64, roun
             model.log_probability(states.reshape(-1, UNITS), target.ravel(), g)
             d_states = g.pop("states").reshape(states.shape)
             d_gates, g["recur"] = gru_backward(d_states, w["recur"], tape, (before != 0).astype(np.float32))
-            entries = model.entry[before.ravel()]
-            by_entry = np.stack([np.bincount(entries, c, HEAD + TAIL_CLASSES) for c in d_gates.reshape(-1, 3 * UNITS).T], axis=1)
-            g |= {"in": w["entry"].T @ by_entry, "bias": by_entry.sum(axis=0), "entry": by_entry @ w["in"].T}
+            entries, d_gates = model.entry[before.ravel()], d_gates.reshape(-1, 3 * UNITS)
+            by_input = [np.bincount(entries, d, HEAD + TAIL_CLASSES) for d in w["in"] @ d_gates.T]
+            g |= {"in": np.take(w["entry"], entries, axis=0).T @ d_gates, "bias": d_gates.sum(axis=0), "entry": np.stack(by_input, axis=1)}
             if falls:
                 adam.rate = rate * (1 - (turn + lo / length) / rounds * 0.9)
             adam.step({k: (v / target.size * 10).astype(np.float32) for k, v in g.items()})

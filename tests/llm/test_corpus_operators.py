@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -358,6 +359,38 @@ def test_likelihood_does_not_depend_on_neighbours():
     assert together == pytest.approx([model.score([e])[0] for e in encoded], rel=1e-5)
 
 
+def test_class_scores_are_not_all_held_at_once():
+    """Chances and gradients are those of plain softmaxes, and memory stays far below a score for every word and class."""
+    counts, tails = np.arange(2500, 0, -1).astype(float), np.full(lm_score.TAIL_CLASSES, 50.0)
+    model = lm_score.LanguageModel([f"w{i}".encode() for i in range(2499)], counts, tails, int(counts.sum()), 2500,
+                                   lm_score.new_weights(counts, tails))
+    rng = np.random.default_rng(2)
+    target, w = rng.integers(0, 2500, 60_000), model.weights
+    states = rng.normal(size=(len(target), lm_score.UNITS)).astype(np.float32)
+    tracemalloc.start()
+    got = model.log_probability(states, target)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(target) * lm_score.CLASSES * 4 * 1.5
+
+    def plain(i: int, state: np.ndarray) -> float:
+        def chance(scores, at):
+            return scores[at] - np.log(np.exp(scores).sum())
+        k = int(model.group[target[i]])
+        out = chance(state @ w["class"] + w["class_bias"], k)
+        if k < lm_score.HEAD_CLASSES:
+            out += chance(state @ w["word"][k] + w["word_bias"][k], target[i] % lm_score.CLASS_WORDS)
+        return out / math.log(10) + model.log_tail[target[i]]
+
+    gradients: dict = {}
+    model.log_probability(states, target, gradients)
+    for i in range(0, len(target), 3001):
+        state, step = states[i].astype(float), np.eye(lm_score.UNITS)[i % lm_score.UNITS] * 1e-3
+        assert got[i] == pytest.approx(plain(i, state), abs=1e-4)
+        slope = (plain(i, state - step) - plain(i, state + step)) * math.log(10) / 2e-3
+        assert gradients["states"][i] @ step * 1e3 == pytest.approx(slope, abs=1e-4)
+
+
 def test_word_order_is_learned_from_every_text(spark):
     """Invented words whose order stands only in one long text, outside the sample on which the network starts."""
     rng = random.Random(3)
