@@ -17,16 +17,16 @@ from __future__ import annotations
 import copy
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infraflow.llm.common import fold, table, texts_of, unit_hash, written
+from infraflow.llm.common import fold, sliced, table, unit_hash, written
 from infraflow.llm.gru import Adam, gru_backward, gru_forward
 
 HEAD_CLASSES, CLASS_WORDS, TAIL_CLASSES = 32, 32, 64
@@ -44,42 +44,30 @@ LATER_RATE = 0.004
 #: Weights are added up as whole numbers of this fraction, once for each so many words learned from.
 WEIGHT_UNIT, WEIGHED_WORDS = 1 << 20, 4096
 LOG10 = math.log(10)
-#: Stands for a document itself among its words; no word holds a blank.
+#: Starts what stands for a document itself among its words; no word holds a blank.
 ROW = b" "
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' words between ASCII white space, A-Z in lower case, and the number of the text each is from."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, owner = parts.flatten().cast(pa.binary()), pc.list_parent_indices(parts).to_numpy()
+    # White space at either end of a text leaves an empty word there.
+    full = pc.greater(pc.binary_length(words), 0)
+    return words.filter(full), owner[full.to_numpy(zero_copy_only=False)]
 
 
 def tail_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % TAIL_CLASSES
 
 
-class Codes(dict):
-    """Number of each frequent word (0 is the end of a document); others get one by their ending."""
-
-    def __missing__(self, word: bytes) -> int:
-        return KNOWN_WORDS + tail_class(word)
-
-
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n): how often each word occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out():
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                                              names=["word", "n"])
-
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in texts_of(batch, 0):
-                counts.update(words_of(text))
-                if len(counts) > 400_000:
-                    yield out()
-                    counts.clear()
-        yield out()
+        for batch in sliced(batches, 8192):
+            found = pc.value_counts(words_of(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
     return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -118,6 +106,12 @@ def log_softmax_at(scores: np.ndarray, chosen: np.ndarray, gradient: bool) -> np
     return own - np.log(sums)
 
 
+def with_ends(codes: np.ndarray, owner: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    """The codes of each text, with 0 for its end."""
+    ends = np.cumsum(np.bincount(owner, minlength=n_texts))
+    return np.split(np.insert(codes, ends, 0), ends[:-1] + np.arange(1, n_texts))
+
+
 @dataclass
 class LanguageModel:
     """Word statistics and network weights; arrays over codes are built from them."""
@@ -131,10 +125,10 @@ class LanguageModel:
     #: log10 of the chance that an entry (column) follows another (row), and the network's share in the mixture.
     follows: np.ndarray | None = None
     network_share: float = 1.0
-    codes: Codes = field(init=False)
+    known: pa.Array = field(init=False)
 
     def __post_init__(self):
-        self.codes = Codes({w: i + 1 for i, w in enumerate(self.words)})
+        self.known = pa.array(self.words, pa.binary())
         size = KNOWN_WORDS + TAIL_CLASSES
         tails = np.zeros(size, np.int64)
         tails[HEAD:len(self.words) + 1] = [tail_class(w) for w in self.words[HEAD - 1:]]
@@ -147,10 +141,22 @@ class LanguageModel:
         self.log_count[:len(self.counts)] = np.log10(self.counts + 0.1)
         self.log_tail = np.where(at < HEAD, 0.0, self.log_count - np.log10(self.tail_totals)[tails])
 
+    def codes_of(self, words: pa.Array) -> np.ndarray:
+        """Number of each frequent word (0 is the end of a document); others get one by their ending."""
+        found = pc.index_in(words, value_set=self.known)
+        codes = pc.fill_null(found, -1).to_numpy() + np.int32(1)
+        other = pc.binary_slice(words.filter(found.is_null()), -3).dictionary_encode()
+        tails = np.array([KNOWN_WORDS + tail_class(e) for e in other.dictionary.to_pylist()], np.int32)
+        codes[codes == 0] = tails[other.indices.to_numpy()]
+        return codes
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Codes of each text's words and of its end."""
+        words, owner = words_of(texts)
+        return with_ends(self.codes_of(words), owner, len(texts))
+
     def encode(self, text: str | None) -> np.ndarray:
-        """Codes of the text's words and of its end."""
-        words = words_of(text)
-        return np.append(np.fromiter(map(self.codes.__getitem__, words), np.int32, len(words)), np.int32(0))
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
     def window(self, before: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
         """States after reading ``before`` (steps, rows); the end of a document clears the state."""
@@ -324,15 +330,13 @@ def learn_everywhere(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, seen = Learner(shared.value), np.zeros(n_pairs, np.int64)
-        for batch in batches:
-            texts = texts_of(batch, 0)
-            for lo in range(0, len(texts), 512):
-                codes = [shared.value.encode(t) for t in texts[lo:lo + 512]]
-                learner.add(codes)
-                # Each text ends with code 0, which is also what stands before the next one.
-                entries = shared.value.entry[np.concatenate([[0], *codes]).astype(np.int32)]
-                pairs, n = np.unique(entries[:-1] * ENTRIES + entries[1:], return_counts=True)
-                seen[pairs] += n
+        for batch in sliced(batches, 2048):
+            codes = shared.value.encode_all(batch.column(0))
+            learner.add(codes)
+            # Each text ends with code 0, which is also what stands before the next one.
+            entries = shared.value.entry[np.concatenate([[0], *codes]).astype(np.int32)]
+            pairs, n = np.unique(entries[:-1] * ENTRIES + entries[1:], return_counts=True)
+            seen[pairs] += n
         learner.learn()
         at = np.flatnonzero(seen)
         weight = -(-learner.n_learned // WEIGHED_WORDS)
@@ -411,7 +415,7 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array(shared.value.encode_all(texts), pa.list_(pa.int32()))
 
     share = sample_chars / max(chars, 1)
     text, last = F.col(text_col), F.floor(F.greatest(F.length(text_col) - 1, F.lit(0)) / piece_chars).cast("int")
@@ -430,40 +434,36 @@ def train(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     return model
 
 
-def rare_words(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Per document, sum of log10(count + 0.1) over its words beyond the frequent ones, and how many have a count.
+def scored_parts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document, a row with what the model knows of it, and one for each different word beyond the frequent ones.
 
-    No word here is frequent, so the join has no hot key.
+    A document's own row has a ``word`` that starts with a blank and is numbered, so no value of it is frequent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = shared.value.codes
-        for batch in batches:
-            texts = texts_of(batch, 2)
-            for lo in range(0, len(texts), 512):
-                row, words, times = [], [], []
-                for i, text in enumerate(texts[lo:lo + 512], lo):
-                    own = Counter(w for w in words_of(text) if w not in codes)
-                    own[ROW] = 1
-                    row += [i] * len(own)
-                    words += own
-                    times += own.values()
-                at = pa.array(row, pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(words, pa.binary()),
-                                                  pa.array(times, pa.int32())], names=["doc_id", "version", "word", "times"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in sliced(batches, 2048):
+            n = batch.num_rows
+            words, owner = words_of(batch.column(2))
+            flat = own.codes_of(words)
+            codes = with_ends(flat, owner, n)
+            rare = flat >= KNOWN_WORDS
+            other = pa.table({"row": owner[rare], "word": words.filter(pa.array(rare))}).group_by(
+                ["row", "word"], use_threads=False).aggregate([([], "count_all")])
+            at = pa.array(np.append(np.arange(n), other["row"].to_numpy()))
+            times = np.append([len(c) for c in codes], other["count_all"].to_numpy())
+            keys = pa.concat_arrays([pa.array([ROW + b"%d" % i for i in range(n)], pa.binary()), *other["word"].chunks])
+            known = [int((c < KNOWN_WORDS).sum()) if own.total else 0 for c in codes]
+            common = [float(own.log_count[c].sum()) for c in codes]
+            values = [pa.concat_arrays([pa.array(x, kind), pa.nulls(len(at) - n, kind)]) for x, kind in (
+                (known, pa.int64()), (common, pa.float64()), (own.score(codes), pa.float64()))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), keys, pa.array(times, pa.int64()), *values],
+                names=["doc_id", "version", "word", "times", "known", "common", "network"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.mapInArrow(pairs, f"doc_id {kind}, version long, word binary, times int")
-    counts = counts.select(F.col("word").alias("counted"), "n")
-    is_word = F.col("word") != F.lit(ROW)
-    sums = found.join(counts, F.col("word") == F.col("counted"), "left").groupBy("doc_id", "version").agg(
-        F.sum(F.when(is_word, F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1))).alias("rare"),
-        F.sum(F.when(is_word & F.col("n").isNotNull(), F.col("times"))).alias("known"),
-        F.sum(F.when(~is_word, 1)).alias("copies"))
-    return sums.select(F.col("doc_id").alias("d"), F.col("version").alias("v"),
-                       (F.coalesce("rare", F.lit(0.0)) / F.col("copies")).alias("rare"),
-                       (F.coalesce("known", F.lit(0)) / F.col("copies")).cast("long").alias("rare_known"))
+    return docs.mapInArrow(run, f"doc_id {kind}, version long, word binary, times long, known long, common double, network double")
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -478,29 +478,19 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     learned = docs.where("training")
     counts = written(count_words(learned), "word-counts")
     model = train(learned, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            texts = texts_of(batch, 2)
-            for lo in range(0, len(texts), 2048):
-                codes = [own.encode(t) for t in texts[lo:lo + 2048]]
-                size = np.array([len(c) for c in codes])
-                known = [int((c < KNOWN_WORDS).sum()) if own.total else 0 for c in codes]
-                common = [float(own.log_count[c].sum()) for c in codes]
-                part = batch.slice(lo, len(codes))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(size, pa.int64()), pa.array(known, pa.int64()),
-                                                  pa.array(common), pa.array(own.score(codes))],
-                                                 names=["doc_id", "version", "n_tokens", "known", "common", "network"])
-
-    scored = docs.select("doc_id", "version", "text").mapInArrow(
-        run, f"doc_id {kind}, version long, n_tokens long, known long, common double, network double")
-    rare = rare_words(docs.select("doc_id", "version", "text"), model, counts)
-    both = scored.join(rare, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")))
+    parts = scored_parts(docs.select("doc_id", "version", "text"), model)
+    counts = counts.select(F.col("word").alias("counted"), "n")
+    is_word = F.col("network").isNull()
+    # Rows that agree in id and text are summed up together and then told apart again.
+    copies = F.count("network")
+    sums = parts.join(counts, F.col("word") == F.col("counted"), "left").groupBy("doc_id", "version").agg(
+        copies.alias("copies"), F.max(F.when(~is_word, F.col("times"))).alias("n_tokens"),
+        (F.coalesce(F.sum(F.when(is_word & F.col("n").isNotNull(), F.col("times"))), F.lit(0)) / copies).cast("long").alias("rare_known"),
+        (F.coalesce(F.sum(F.when(is_word, F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1))), F.lit(0.0)) / copies).alias("rare"),
+        F.max("known").alias("known"), F.max("common").alias("common"), F.max("network").alias("network"))
     scale = math.log10(model.total + 0.1 * (model.distinct + 1))
-    return both.select("doc_id", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"),
+    each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return each.select("doc_id", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"),
                        F.lit(model.total).cast("long").alias("train_tokens"),
                        (F.col("common") + F.col("rare") - F.col("n_tokens") * scale).alias("base_score"),
                        (F.col("network") + F.col("rare")).alias("score"))

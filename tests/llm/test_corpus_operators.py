@@ -347,6 +347,31 @@ def test_word_likelihoods(docs, texts):
         assert (r.n_tokens, r.n_known) == (len(own[r.doc_id]), sum(count[w] > 0 for w in own[r.doc_id])) and r.score < 0
 
 
+def test_copies_keep_their_rows_and_likelihoods(spark):
+    """Invented texts with odd white space, rare words and rows that occur twice: every row comes back, scored as its words are."""
+    rows = [(i, f" w{i}  Common\tEnd{i}\x0b") for i in range(1, 30)]
+    rows += [rows[6], (None, "common"), (None, "common"), (30, None), (31, " \n ")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lm_score.score_documents(frame, F.lit(True)).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
+    own = [[*(t or "").encode().lower().split(), b" "] for _, t in rows]
+    count = Counter(w for words in own for w in words)
+    scale = sum(count.values()) + 0.1 * (len(count) + 1)
+    expected = {i: (len(w), sum(math.log10((count[x] + 0.1) / scale) for x in w)) for (i, _), w in zip(rows, own)}
+    for r in got:
+        assert (r.n_tokens, r.n_known) == (expected[r.doc_id][0],) * 2 and r.base_score == pytest.approx(expected[r.doc_id][1])
+
+
+def test_texts_are_split_once_for_model_and_rare_words(spark):
+    """One pass over the texts gives both a document's own values and its words beyond the frequent ones."""
+    frame = spark.createDataFrame([(1, 5, "seen new new"), (2, 6, None)], "doc_id long, version long, text string")
+    counts, tails = np.array([3.0, 2.0]), np.full(lm_score.TAIL_CLASSES, 50.0)
+    model = lm_score.LanguageModel([b"seen"], counts, tails, 5, 2, lm_score.new_weights(counts, tails))
+    parts = lm_score.scored_parts(frame, model).collect()
+    assert {(r.doc_id, bytes(r.word), r.times) for r in parts if r.network is None} == {(1, b"new", 2)}
+    assert {(r.doc_id, r.times, r.known) for r in parts if r.network is not None} == {(1, 4, 2), (2, 1, 1)}
+
+
 def test_likelihood_does_not_depend_on_neighbours():
     """A document scored alone and among others gets the same number, so its state starts and ends with it."""
     words = [f"w{i}".encode() for i in range(2000)]
